@@ -56,6 +56,14 @@ STATEMENTS: dict[str, tuple[tuple[str, ...], str]] = {
     "unknown_field_report": ((REQUESTS,), "unknown_fields"),
     "totals_from_requests": ((REQUESTS,), "request_totals"),
     "backfill_requests_into_store": ((REQUESTS, STORE), "store_with_requests"),
+    "stream_source": ((DECODED,), "decoded_records"),
+    "stream_from_latest": ((DECODED,), "decoded_since_first_start"),
+    "stream_reduce": ((DECODED,), "purchase_totals"),
+    "run_dataflow": ((DECODED,), "purchase_totals"),
+    "materialize_table": ((DECODED,), "totals_table_entries"),
+    "group_purchases_live": ((DECODED,), "totals_since_first_start"),
+    "rebuild_group_store": ((DECODED,), "totals_since_first_start"),
+    "run_purchase_service": ((DECODED, REQUESTS), "service_totals"),
 }
 
 

@@ -8,6 +8,7 @@ decoded AS (
                 ELSE json_extract_string(value, '$.currency') END AS currency,
            CASE WHEN json_type(value, '$.timestamp') IS NULL THEN epoch_us(published_at) // 1000
                 WHEN json_type(value, '$.timestamp') = 'NULL' THEN 0
-                ELSE CAST(json_extract_string(value, '$.timestamp') AS BIGINT) END AS "timestamp"
+                ELSE CAST(json_extract_string(value, '$.timestamp') AS BIGINT) END AS "timestamp",
+           published_at
     FROM (SELECT DISTINCT * FROM purchase_log)
 )
