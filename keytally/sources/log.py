@@ -64,11 +64,20 @@ def undecodable_reason(value: Column, parsed: Column) -> Column:
 
 
 def _checked_seq(seq: Column, reason: Column) -> Column:
-    """``seq`` itself, or a task failure naming the record and the reason."""
+    """``seq`` itself, or a task failure naming the record and the reason.
+
+    The message names the task's input partition.  That also makes the
+    decoding projection non-deterministic for the optimizer, so no filter a
+    query puts on the decoded fields (such as ``name IS NOT NULL``) is pushed
+    below it: every landed row is checked, including rows whose name would
+    be filtered out.
+    """
     message = F.concat(
         F.lit("undecodable purchase record at seq "),
         seq.cast("string"),
-        F.lit(": "),
+        F.lit(" (input partition "),
+        F.spark_partition_id().cast("string"),
+        F.lit("): "),
         reason,
     )
     return F.when(reason.isNull(), seq).otherwise(F.raise_error(message))
