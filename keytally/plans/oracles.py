@@ -28,6 +28,8 @@ STATEMENTS: dict[str, tuple[tuple[str, ...], str]] = {
     "select_key": ((DECODED,), "keyed_records"),
     "drop_null_keys": ((DECODED,), "keyed_records_non_null"),
     "dedupe_redelivered_records": ((), "distinct_log"),
+    "map_key_value": ((DECODED,), "keyed_values"),
+    "find_undecodable_records": ((), "undecodable_records"),
     "hot_key_report": ((DECODED,), "hot_names"),
     "mixed_currency_groups": ((DECODED,), "mixed_currency_names"),
     "backward_timestamps": ((DECODED,), "backward_timestamp_names"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,3 +34,18 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     return os.path.join(work_root(spark), "keytally", job, uuid.uuid4().hex)
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over the session's cores when it has fewer splits.
+
+    JSON decoding is CPU-bound and runs where the rows are read.  A table
+    stored as a few unsplittable files (one Parquet row group each) would
+    otherwise be decoded by a handful of tasks; a round-robin repartition
+    puts every core to work.  Large tables read as many splits and are left
+    alone, so no shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

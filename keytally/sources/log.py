@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from keytally.functions import json as J
 from keytally.functions.text import epoch_millis
 from keytally.schema import LOG_STRUCT
+from keytally.session import spread_narrow_scan
 
 DECODED_COLUMNS = ("seq", "partition", "offset", "id", "name", "price", "currency", "timestamp")
 
@@ -40,8 +41,9 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed topic records from Parquet."""
-    return spark.read.schema(LOG_STRUCT).parquet(path)
+    """Read landed topic records from Parquet (spread over the cores when the
+    files give fewer splits than that)."""
+    return spread_narrow_scan(spark.read.schema(LOG_STRUCT).parquet(path))
 
 
 def distinct_records(log: DataFrame) -> DataFrame:

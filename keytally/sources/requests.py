@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from keytally.functions import json as J
 from keytally.functions.text import epoch_millis
 from keytally.schema import DEFAULT_CURRENCY, PURCHASE_FIELDS, REQUEST_STRUCT
+from keytally.session import spread_narrow_scan
 
 MALFORMED_JSON = "malformed_json"
 NOT_ARRAY = "not_array"
@@ -45,8 +46,9 @@ POSITION_BITS = 20
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read request batches from Parquet."""
-    return spark.read.schema(REQUEST_STRUCT).parquet(path)
+    """Read request batches from Parquet (spread over the cores when the
+    files give fewer splits than that)."""
+    return spread_narrow_scan(spark.read.schema(REQUEST_STRUCT).parquet(path))
 
 
 def _element_texts(body: Column) -> Column:
