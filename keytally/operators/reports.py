@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+import unicodedata
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.operators.reduce import count_by_key, named
 
+# The name normalisation runs in Python workers; ship this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation asked of the distinct-name sketch (HyperLogLog++).
 STATE_KEYS_RSD = 0.01
 
@@ -68,3 +77,72 @@ def backward_timestamps(records: DataFrame) -> DataFrame:
         )
         .where(F.col("kept_timestamp") < F.col("max_timestamp"))
     )
+
+
+def _loose_name(names: pd.Series) -> pd.Series:
+    """Unicode NFC, lower case, whitespace (no-break spaces included) trimmed
+    and collapsed to single spaces."""
+    return names.map(
+        lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).lower().split())
+    )
+
+
+loose_name = F.pandas_udf(_loose_name, "string")
+
+
+def name_variants(records: DataFrame) -> DataFrame:
+    """Names that are different exact strings but the same product when case,
+    spacing and Unicode normal form are ignored.
+
+    Totals keep such variants apart; this lists them for clean-up at the
+    source.  Records are counted per exact name first (partial hash
+    aggregate), so the Python normalisation only sees distinct names.
+    """
+    per_name = count_by_key(records)
+    keyed = per_name.withColumn("loose_name", loose_name(F.col("name")))
+    return (
+        keyed.groupBy("loose_name")
+        .agg(
+            F.array_sort(F.collect_list("name")).alias("variants"),
+            F.sum("records").alias("records"),
+        )
+        .where(F.size("variants") >= 2)
+        .select("loose_name", "variants", "records")
+    )
+
+
+# Kinds of payload timestamp, judged against the record's publication time.
+CLOCK_KINDS = ("zero", "seconds", "future", "late_week", "late_hour", "on_time")
+HOUR_MS = 3_600_000
+WEEK_MS = 7 * 24 * HOUR_MS
+# Epoch milliseconds below this (1973-03-03) are taken as epoch seconds.
+SECONDS_LIMIT = 100_000_000_000
+
+
+def clock_kind(timestamp: Column, published_ms: Column) -> Column:
+    """Classify a payload timestamp (client clock, epoch ms) against the
+    broker's publication time."""
+    return (
+        F.when(timestamp == 0, F.lit("zero"))
+        .when(F.abs(timestamp) < SECONDS_LIMIT, F.lit("seconds"))
+        .when(timestamp > published_ms + HOUR_MS, F.lit("future"))
+        .when(timestamp < published_ms - WEEK_MS, F.lit("late_week"))
+        .when(timestamp < published_ms - HOUR_MS, F.lit("late_hour"))
+        .otherwise(F.lit("on_time"))
+    )
+
+
+def payload_clock(records: DataFrame) -> DataFrame:
+    """Per kind of payload timestamp: records and distinct names affected.
+
+    ``records`` must carry ``published_ms``.  The last-arrived timestamp wins
+    in totals, so clients with skewed clocks show up in every total they
+    touch.
+    """
+    kinds = records.select(
+        clock_kind(F.col("timestamp"), F.col("published_ms")).alias("kind"), "name"
+    )
+    return kinds.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("name").alias("names"),
+    )

@@ -151,3 +151,14 @@ def stream_from_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     start = audit.first_start(_runs(spark, data_dir))
     return L.decode_distinct(log.where(F.col("published_at") >= start))
+
+
+def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names split over spelling variants (case, spaces, normal form)."""
+    return reports.name_variants(_records(spark, data_dir))
+
+
+def payload_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload timestamps by kind: on time, late, in the future, in seconds, zero."""
+    records = L.decode_distinct(_log(spark, data_dir), carry=("published_at",))
+    return reports.payload_clock(records.withColumn("published_ms", F.unix_millis("published_at")))

@@ -29,6 +29,8 @@ STATEMENTS: dict[str, tuple[tuple[str, ...], str]] = {
     "drop_null_keys": ((DECODED,), "keyed_records_non_null"),
     "dedupe_redelivered_records": ((), "distinct_log"),
     "map_key_value": ((DECODED,), "keyed_values"),
+    "name_variant_groups": ((DECODED,), "name_variant_groups"),
+    "payload_clock_report": ((DECODED,), "payload_clock_kinds"),
     "find_undecodable_records": ((), "undecodable_records"),
     "hot_key_report": ((DECODED,), "hot_names"),
     "mixed_currency_groups": ((DECODED,), "mixed_currency_names"),

@@ -85,10 +85,11 @@ def _checked_seq(seq: Column, reason: Column) -> Column:
     return F.when(reason.isNull(), seq).otherwise(F.raise_error(message))
 
 
-def decode(log: DataFrame) -> DataFrame:
+def decode(log: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode every landed row (copies included) into typed purchases.
 
     Narrow: no shuffle.  Fails the job on the first undecodable value.
+    ``carry`` names landed columns to keep beside the decoded ones.
     """
     value = F.col("value")
     parsed = J.parse_fields(value)
@@ -102,16 +103,17 @@ def decode(log: DataFrame) -> DataFrame:
         J.bind_price(parsed).alias("price"),
         J.bind_currency(parsed, value).alias("currency"),
         J.bind_timestamp(parsed, value, epoch_millis(F.col("published_at"))).alias("timestamp"),
+        *[F.col(c) for c in carry],
     )
 
 
-def decode_distinct(log: DataFrame) -> DataFrame:
+def decode_distinct(log: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One decoded purchase per distinct seq.
 
     Decoding runs before the dedupe shuffle so that the exchange carries the
     compact typed columns, not the raw JSON text.
     """
-    return distinct_records(decode(log))
+    return distinct_records(decode(log, carry))
 
 
 def undecodable(log: DataFrame) -> DataFrame:
