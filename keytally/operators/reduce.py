@@ -63,24 +63,35 @@ def last_by_arrival(records: DataFrame, key: str = "name", order: str = "seq",
 
 
 def total_columns(order: Column | str = "seq") -> list[Column]:
-    """The purchase reducer as aggregate expressions over ``order``."""
+    """The purchase reducer as aggregate expressions over ``order``.
+
+    The first record's id and currency come from one ``min`` over
+    ``(order, id, currency)``: the order is unique, so it alone decides, and
+    one struct buffer is cheaper than two ``min_by`` buffers.  Use
+    :func:`finish_totals` to unpack the result.
+    """
     order = F.col(order) if isinstance(order, str) else order
     return [
-        F.min_by("id", order).alias("id"),
+        F.min(F.struct(order.alias("o"), F.col("id"), F.col("currency"))).alias("_first"),
         F.sum("price").alias("price"),
-        F.min_by("currency", order).alias("currency"),
         F.max_by("timestamp", order).alias("timestamp"),
     ]
 
 
+def finish_totals(aggregated: DataFrame) -> DataFrame:
+    """The five purchase fields of an aggregate built with :func:`total_columns`."""
+    return aggregated.select(
+        F.col("_first.id").alias("id"),
+        "name",
+        "price",
+        F.col("_first.currency").alias("currency"),
+        "timestamp",
+    )
+
+
 def reduce_purchases(records: DataFrame, order: Column | str = "seq") -> DataFrame:
     """Fold purchases into one total per name (null names left out)."""
-    return (
-        named(records)
-        .groupBy("name")
-        .agg(*total_columns(order))
-        .select(*PURCHASE_FIELDS)
-    )
+    return finish_totals(named(records).groupBy("name").agg(*total_columns(order)))
 
 
 def merge_increment(base: DataFrame, records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keytally.operators.reduce import count_by_key, named
 
@@ -87,7 +88,7 @@ def _loose_name(names: pd.Series) -> pd.Series:
     )
 
 
-loose_name = F.pandas_udf(_loose_name, "string")
+loose_name = F.pandas_udf(_loose_name, T.StringType())
 
 
 def name_variants(records: DataFrame) -> DataFrame:

@@ -67,7 +67,6 @@ STATEMENTS: dict[str, tuple[tuple[str, ...], str]] = {
     "materialize_table": ((DECODED,), "totals_table_entries"),
     "group_purchases_live": ((DECODED,), "totals_since_first_start"),
     "rebuild_group_store": ((DECODED,), "totals_since_first_start"),
-    "resume_group_purchases": ((DECODED,), "totals_since_first_start"),
     "run_purchase_service": ((DECODED, REQUESTS), "service_totals"),
 }
 

@@ -61,11 +61,8 @@ def decoded_stream(landed: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def totals_stream(records: DataFrame) -> DataFrame:
     """Running per-name totals of a decoded stream (update-mode aggregate)."""
-    return (
-        reduce.named(records)
-        .groupBy("name")
-        .agg(*reduce.total_columns("seq"))
-        .select(*PURCHASE_FIELDS)
+    return reduce.finish_totals(
+        reduce.named(records).groupBy("name").agg(*reduce.total_columns("seq"))
     )
 
 

@@ -40,4 +40,4 @@ def test_job_matches_reference_sql(spark, job):
 
 
 def test_every_reference_statement_has_a_job():
-    assert set(STATEMENTS) - set(JOBS) <= {"resume_group_purchases"}
+    assert set(STATEMENTS) == set(JOBS)

@@ -22,7 +22,7 @@ def test_reduce_shuffles_twice_with_partial_aggregation_and_no_python(spark):
     df.collect()
     plan = plan_text(df)
     assert plan.count("Exchange hashpartitioning") == 2
-    assert "partial_min_by" in plan and "partial_sum" in plan
+    assert "partial_min" in plan and "partial_sum" in plan and "partial_max_by" in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
