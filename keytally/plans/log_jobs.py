@@ -146,13 +146,6 @@ def downtime_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.downtime_backlog(_log(spark, data_dir), _runs(spark, data_dir))
 
 
-def stream_from_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded records published at or after the first start (batch form)."""
-    log = _log(spark, data_dir)
-    start = audit.first_start(_runs(spark, data_dir))
-    return L.decode_distinct(log.where(F.col("published_at") >= start))
-
-
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product names split over spelling variants (case, spaces, normal form)."""
     return reports.name_variants(_records(spark, data_dir))

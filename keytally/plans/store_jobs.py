@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keytally.operators import audit, keyed, reduce
 from keytally.session import new_work_dir, table_path
@@ -123,10 +122,3 @@ def merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "merge_increment")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five fields of each current total, as the read endpoint serves them."""
-    return keyed.project_values(scan_table(spark, data_dir)).select(
-        "id", "name", "price", "currency", F.col("timestamp")
-    )

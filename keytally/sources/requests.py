@@ -85,35 +85,44 @@ def classify(requests: DataFrame) -> DataFrame:
     return with_elements.withColumn("reason", reason.cast("string"))
 
 
-def is_accepted() -> Column:
-    """Predicate on :func:`classify` output: a non-empty array that binds."""
-    return (
-        F.col("body").isNotNull()
-        & F.col("reason").isNull()
-        & F.col("elements").isNotNull()
-        & (F.size("elements") > 0)
-    )
+# Selection below is written with generators (explode of an empty or null
+# array yields no row) rather than filters: Catalyst pushes a filter through
+# the projection that parses the bodies, which would parse every body twice
+# and, for a narrow scan, before the rows are spread over the cores.
+
+
+def _present(value: Column) -> Column:
+    """Generator: one row holding ``value``, or no row when it is null."""
+    return F.explode(F.filter(F.array(value), lambda v: v.isNotNull()))
+
+
+def accepted_elements() -> Column:
+    """On :func:`classify` output: the parsed elements of an accepted request,
+    null otherwise (a non-empty array with no refusal reason)."""
+    return F.when(F.col("reason").isNull() & (F.size("elements") > 0), F.col("elements"))
 
 
 def refused(requests: DataFrame) -> DataFrame:
     """Requests with a non-null body that are refused, with the reason."""
-    return classify(requests).where(F.col("reason").isNotNull()).select("request_seq", "reason")
+    return classify(requests).select(
+        "request_seq",
+        _present(F.col("reason")).alias("reason"),
+    )
 
 
 def non_empty(requests: DataFrame) -> DataFrame:
     """Requests whose body is a JSON array with at least one element (null
     elements count); ``elements`` is the array length."""
-    texts = _element_texts(F.col("body"))
-    return (
-        requests.select("request_seq", F.size(texts).alias("elements"))
-        .where(F.col("elements") > 0)
-        .select("request_seq", F.col("elements").cast("int").alias("elements"))
+    size = F.size(_element_texts(F.col("body"))).cast("int")
+    return requests.select(
+        "request_seq",
+        _present(F.when(size > 0, size)).alias("elements"),
     )
 
 
 def accepted(requests: DataFrame) -> DataFrame:
     """Accepted requests with their parsed elements."""
-    return classify(requests).where(is_accepted()).drop("reason")
+    return classify(requests).where(accepted_elements().isNotNull()).drop("reason")
 
 
 def bind_element(e: Column, received_at: Column) -> list[Column]:
@@ -136,8 +145,8 @@ def bound_elements(requests: DataFrame) -> DataFrame:
     ``received_at`` in epoch ms, so every element of one request gets the
     same stamp and replays are stable.
     """
-    exploded = accepted(requests).select(
-        "request_seq", "received_at", F.posexplode("elements").alias("pos", "e")
+    exploded = classify(requests).select(
+        "request_seq", "received_at", F.posexplode(accepted_elements()).alias("pos", "e")
     )
     return exploded.select(
         "request_seq",
@@ -177,8 +186,8 @@ def unknown_fields(requests: DataFrame) -> DataFrame:
     """
     known = F.array(*[F.lit(f) for f in PURCHASE_FIELDS])
     fields = (
-        accepted(requests)
-        .select("request_seq", F.posexplode("elements").alias("pos", "e"))
+        classify(requests)
+        .select("request_seq", F.posexplode(accepted_elements()).alias("pos", "e"))
         .select("request_seq", "pos", F.explode(J.object_keys(F.col("e.t"))).alias("field"))
         .where(~F.array_contains(known, F.col("field")))
         .distinct()
@@ -196,9 +205,9 @@ def resent(requests: DataFrame) -> DataFrame:
     fixed-size digest instead of the body text; the first request of each
     body is not listed.
     """
-    digests = accepted(requests).select(
+    digests = classify(requests).select(
         "request_seq",
-        F.length("body").alias("_len"),
+        _present(F.when(accepted_elements().isNotNull(), F.length("body"))).alias("_len"),
         F.sha2(F.col("body"), 256).alias("_digest"),
     )
     originals = digests.groupBy("_len", "_digest").agg(

@@ -54,9 +54,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def decoded_stream(landed: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Decode a landed-record stream; drop redelivered copies by seq."""
-    records = L.decode(landed)
-    return records.dropDuplicates(["seq"]) if dedupe else records
+    """Drop redelivered copies by seq, then decode.
+
+    The dedupe shuffles landed rows by ``seq``; decoding after it runs over
+    all shuffle partitions, however few partitions the source has (one file,
+    or a topic with fewer partitions than the cluster has cores).  Copies
+    are identical, so the surviving copy decodes (or fails) like any other.
+    """
+    if dedupe:
+        landed = landed.dropDuplicates(["seq"])
+    return L.decode(landed)
 
 
 def totals_stream(records: DataFrame) -> DataFrame:
