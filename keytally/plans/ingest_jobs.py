@@ -103,7 +103,8 @@ def publish(spark: SparkSession, requests: DataFrame, topic_dir: str,
 def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted purchases to a new file topic; return what was appended."""
     work = new_work_dir(spark, "publish_records")
-    written, _ = publish(spark, _requests(spark, data_dir), os.path.join(work, "topic"))
+    written, report = publish(spark, _requests(spark, data_dir), os.path.join(work, "topic"))
+    report.write.mode("overwrite").parquet(os.path.join(work, "delivery"))
     return written
 
 

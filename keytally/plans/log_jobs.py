@@ -7,12 +7,14 @@ stream would.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.text import TOPIC_LABEL, trace_line
 from keytally.operators import audit, changelog, keyed, reduce, reports
-from keytally.session import table_path
+from keytally.session import new_work_dir, table_path
 from keytally.sources import log as L
 
 
@@ -95,15 +97,21 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ``[purchases_topic]`` trace line per re-keyed record."""
+    """One ``[purchases_topic]`` trace line per re-keyed record, also written
+    as text; returns the lines read back with their seq."""
     records = _records(spark, data_dir)
-    return records.select(
+    lines = records.select(
         "seq",
         trace_line(
             TOPIC_LABEL, F.col("name"), F.col("id"), F.col("name"), F.col("price"),
             F.col("currency"), F.col("timestamp"),
         ).alias("line"),
     )
+    path = new_work_dir(spark, "trace_stream")
+    lines.write.mode("overwrite").parquet(os.path.join(path, "lines"))
+    stored = spark.read.parquet(os.path.join(path, "lines"))
+    stored.select("line").write.mode("overwrite").text(os.path.join(path, "text"))
+    return stored
 
 
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +145,12 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition: where the stream starts on first start."""
-    return audit.start_positions(_log(spark, data_dir), audit.first_start(_runs(spark, data_dir)))
+    """Per partition: where the stream starts on first start, saved beside
+    the stream's checkpoints and returned read back."""
+    positions = audit.start_positions(_log(spark, data_dir), audit.first_start(_runs(spark, data_dir)))
+    path = os.path.join(new_work_dir(spark, "start_positions"), "start_positions")
+    positions.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def downtime_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ key's current version is its row in the highest committed batch that holds
 it.  Readers filter rows with a left-semi join against the committed batch
 ids (one row per micro-batch; Spark broadcasts that side when its measured
 size is under the broadcast threshold and shuffles both sides otherwise)
-and take ``max_by(value, batch_id)`` per key, which pre-aggregates on the
-map side so a key present in every batch does not pile up in one task.
+and take the highest ``(batch_id, value)`` per key, which pre-aggregates on
+the map side so a key present in every batch does not pile up in one task.
 
 A base snapshot (see :func:`write_snapshot`) can stand in for all batches up
 to the one it covers; reads then combine it with the later batches only.
@@ -72,10 +72,15 @@ def rows_committed_between(rows: DataFrame, commits: DataFrame,
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """Per key, the value and batch_id of its highest-batch row."""
-    return rows.groupBy("key").agg(
-        F.max_by("value", "batch_id").alias("value"),
-        F.max("batch_id").alias("batch_id"),
+    """Per key, the value and batch_id of its highest-batch row.
+
+    One ``max`` over ``(batch_id, value)``: a key has one row per batch, so
+    the batch id alone decides, and a single buffer carries both results.
+    """
+    return (
+        rows.groupBy("key")
+        .agg(F.max(F.struct(F.col("batch_id").alias("b"), F.col("value").alias("v"))).alias("_latest"))
+        .select("key", F.col("_latest.v").alias("value"), F.col("_latest.b").alias("batch_id"))
     )
 
 

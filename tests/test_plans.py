@@ -46,4 +46,4 @@ def test_store_read_filters_committed_batches_with_a_semi_join(spark):
     df.collect()
     plan = plan_text(df)
     assert "LeftSemi" in plan
-    assert "partial_max_by" in plan
+    assert "partial_max" in plan

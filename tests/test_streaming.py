@@ -92,3 +92,28 @@ def test_malformed_value_stops_the_stream(spark, scratch):
     job = live.LiveTotalsJob(folder=os.path.join(scratch, "job"), trace_inputs=False)
     with pytest.raises((Py4JJavaError, PySparkException)):
         job.run_available(spark, src.log_stream(spark, topic))
+
+
+def test_stream_ingest_appends_each_request_once_across_restarts(spark, scratch):
+    from keytally.plans.ingest_jobs import topic_records
+    from keytally.sources import requests as R
+    from keytally.streaming import ingest
+
+    from builders import request_rows
+
+    folder = os.path.join(scratch, "requests")
+    # made-up request bodies, one of them broken
+    bodies = ['[{"id":1,"name":"a","price":2}]', '[{"name":"b"},{"name":"c","currency":null}]', "[{bad"]
+    request_rows(spark, bodies[:2]).write.parquet(os.path.join(folder, "part1"))
+    out = os.path.join(scratch, "ingest")
+    for query in ingest.start_ingest(spark, src.request_stream(spark, os.path.join(folder, "part1")), out):
+        query.awaitTermination()
+    # restart with the same checkpoint: nothing is repeated
+    for query in ingest.start_ingest(spark, src.request_stream(spark, os.path.join(folder, "part1")), out):
+        query.awaitTermination()
+    published = spark.read.parquet(os.path.join(out, "published"))
+    batch = topic_records(R.bound_elements(request_rows(spark, bodies[:2])))
+    assert sorted(map(tuple, published.select("request_seq", "pos", "seq", "value").collect())) == sorted(
+        map(tuple, batch.select("request_seq", "pos", "seq", "value").collect())
+    )
+    assert spark.read.parquet(os.path.join(out, "topic")).count() == 3
