@@ -22,9 +22,13 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_log(spark, table_path(data_dir, "purchase_log"))
 
 
+def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.read_log_for_decoding(spark, table_path(data_dir, "purchase_log"))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decoded purchase per distinct seq."""
-    return L.decode_distinct(_log(spark, data_dir))
+    return L.decode_distinct(_parsed_log(spark, data_dir))
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that would stop decoding, with the reason."""
-    return L.undecodable(_log(spark, data_dir))
+    return L.undecodable(_parsed_log(spark, data_dir))
 
 
 def select_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +169,5 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload timestamps by kind: on time, late, in the future, in seconds, zero."""
-    records = L.decode_distinct(_log(spark, data_dir), carry=("published_at",))
+    records = L.decode_distinct(_parsed_log(spark, data_dir), carry=("published_at",))
     return reports.payload_clock(records.withColumn("published_ms", F.unix_millis("published_at")))

@@ -117,7 +117,7 @@ def merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the topic's records into the stored totals; write the merged
     totals as the new base snapshot and return them read back."""
     base = keyed.project_values(scan_table(spark, data_dir))
-    records = L.decode_distinct(L.read_log(spark, table_path(data_dir, "purchase_log")))
+    records = L.decode_distinct(L.read_log_for_decoding(spark, table_path(data_dir, "purchase_log")))
     merged = reduce.merge_increment(base, records)
     path = new_work_dir(spark, "merge_increment")
     merged.write.mode("overwrite").parquet(path)

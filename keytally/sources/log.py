@@ -41,9 +41,14 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed topic records from Parquet (spread over the cores when the
-    files give fewer splits than that)."""
-    return spread_narrow_scan(spark.read.schema(LOG_STRUCT).parquet(path))
+    """Read landed topic records from Parquet."""
+    return spark.read.schema(LOG_STRUCT).parquet(path)
+
+
+def read_log_for_decoding(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed records for a job that parses every value: spread over
+    the session's cores when the files give fewer splits than that."""
+    return spread_narrow_scan(read_log(spark, path))
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
