@@ -117,3 +117,36 @@ def test_stream_ingest_appends_each_request_once_across_restarts(spark, scratch)
         map(tuple, batch.select("request_seq", "pos", "seq", "value").collect())
     )
     assert spark.read.parquet(os.path.join(out, "topic")).count() == 3
+
+
+def test_streaming_fold_matches_batch_fold_and_running_totals(spark, scratch):
+    from keytally.operators import changelog
+    from keytally.streaming.fold import fold_stream
+
+    topic = os.path.join(scratch, "topic")
+    parts = batches()
+    for i, part in enumerate(parts):
+        land(spark, topic, part, i * 6)
+    records = live.decoded_stream(src.log_stream(spark, topic, files_per_trigger=1))
+    out = os.path.join(scratch, "changes")
+    (
+        fold_stream(records, emit="changes").writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(scratch, "ck-changes"))
+        .trigger(availableNow=True).start(out).awaitTermination()
+    )
+    totals = fold_stream(live.decoded_stream(src.log_stream(spark, topic, files_per_trigger=1)), emit="totals")
+    rows = []
+    (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", os.path.join(scratch, "ck-totals"))
+        .foreachBatch(lambda df, bid: rows.append(df.collect()))
+        .trigger(availableNow=True).start().awaitTermination()
+    )
+    batch = L.decode_distinct(spark.read.parquet(topic))
+    want_changes = spark_rows(changelog.running_totals(batch))
+    assert not mismatches(spark_rows(spark.read.parquet(out)), want_changes)
+    latest = {}
+    for batch_rows in rows:
+        for r in batch_rows:
+            latest[r.name] = tuple(r)
+    assert not mismatches(list(latest.values()), spark_rows(reduce.reduce_purchases(batch)))
