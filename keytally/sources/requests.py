@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from keytally.functions import json as J
 from keytally.functions.text import epoch_millis
 from keytally.schema import DEFAULT_CURRENCY, PURCHASE_FIELDS, REQUEST_STRUCT
-from keytally.session import spread_narrow_scan
+from keytally.session import spread_narrow_scan, work_root
 
 MALFORMED_JSON = "malformed_json"
 NOT_ARRAY = "not_array"
@@ -203,13 +203,16 @@ def resent(requests: DataFrame) -> DataFrame:
 
     Bodies are compared by (length, SHA-256) so that the shuffle carries a
     fixed-size digest instead of the body text; the first request of each
-    body is not listed.
+    body is not listed.  The digests are checkpointed (to the session's
+    shared checkpoint folder) because both sides of the join read them, and
+    the bodies should be parsed once.
     """
+    work_root(requests.sparkSession)
     digests = classify(requests).select(
         "request_seq",
         _present(F.when(accepted_elements().isNotNull(), F.length("body"))).alias("_len"),
         F.sha2(F.col("body"), 256).alias("_digest"),
-    )
+    ).checkpoint(eager=True)
     originals = digests.groupBy("_len", "_digest").agg(
         F.min("request_seq").alias("original_request_seq")
     )
