@@ -2,13 +2,14 @@
 
 ``running_totals`` is the finest grain: the total of a name after each of
 its records.  A plain window partitioned by name would send every record of
-a hot name to one task, so the running sum is computed in two levels:
+a hot name to one task, so the running sum is computed in levels:
 
 1. records are cut into arrival buckets (``seq div bucket_size``); a window
    partitioned by ``(name, bucket)`` gives the running sum inside a bucket;
-2. per ``(name, bucket)`` totals (a small table) are prefix-summed over the
-   buckets of each name, giving each bucket's starting offset and the name's
-   first id and currency;
+2. per ``(name, bucket)`` totals (a small table) are prefix-summed inside
+   groups of buckets, and per ``(name, group)`` totals across groups, giving
+   each bucket's starting offset; the name's first id and currency come from
+   a ``min`` over ``(seq, id, currency)``;
 3. the offsets are joined back on ``(name, bucket)``, the same keys the big
    side is already partitioned on.
 
@@ -27,14 +28,23 @@ from keytally.operators.reduce import named
 # small, small enough that a name holding a third of the log spans many
 # buckets (and so many tasks).
 DEFAULT_BUCKET_SIZE = 1 << 16
+# Buckets per super-bucket: bounds the prefix-sum window over buckets.
+BUCKETS_PER_GROUP = 1 << 12
 
 
-def running_totals(records: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+def running_totals(records: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE,
+                   buckets_per_group: int = BUCKETS_PER_GROUP) -> DataFrame:
     """One row per record with a non-null name: the name's total after it.
 
     ``id`` and ``currency`` are the name's first record's; ``price`` sums the
     name's prices up to and including this seq; ``timestamp`` is this
     record's own.
+
+    Every window is bounded: records per ``(name, bucket)``, buckets per
+    ``(name, group)`` and groups per name, so no task receives a whole hot
+    name however long the log grows.  ``records`` is read by several
+    branches; pass a stored table (not a fresh decode) so that it is
+    computed once.
     """
     rows = named(records).select(
         "seq", "id", "name", "price", "currency", "timestamp",
@@ -44,24 +54,33 @@ def running_totals(records: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -
         Window.unboundedPreceding, Window.currentRow
     )
     partial = rows.withColumn("_running", F.sum("price").over(inside))
-
     per_bucket = rows.groupBy("name", "_bucket").agg(
-        F.sum("price").alias("_bucket_total"),
-        F.min_by("id", "seq").alias("_first_id"),
-        F.min_by("currency", "seq").alias("_first_currency"),
+        F.sum("price").alias("_total"),
+        F.min(F.struct("seq", "id", "currency")).alias("_first"),
+    ).withColumn("_group", F.floor(F.col("_bucket") / F.lit(buckets_per_group)).cast("bigint"))
+    before = Window.unboundedPreceding, -1
+    in_group = Window.partitionBy("name", "_group").orderBy("_bucket").rowsBetween(*before)
+    bucket_offsets = per_bucket.select(
+        "name", "_bucket", "_group",
+        F.coalesce(F.sum("_total").over(in_group), F.lit(0.0)).alias("_in_group"),
     )
-    earlier = Window.partitionBy("name").orderBy("_bucket")
-    offsets = per_bucket.select(
-        "name",
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_total").over(earlier.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0.0),
-        ).alias("_offset"),
-        F.first("_first_id").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_id"),
-        F.first("_first_currency").over(
-            earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ).alias("_currency"),
+    per_group = per_bucket.groupBy("name", "_group").agg(
+        F.sum("_total").alias("_total"), F.min("_first").alias("_first")
+    )
+    across = Window.partitionBy("name").orderBy("_group").rowsBetween(*before)
+    group_offsets = per_group.select(
+        "name", "_group", F.coalesce(F.sum("_total").over(across), F.lit(0.0)).alias("_before_group")
+    )
+    name_first = per_group.groupBy("name").agg(F.min("_first").alias("_first"))
+    offsets = (
+        bucket_offsets.join(group_offsets, ["name", "_group"])
+        .join(name_first, "name")
+        .select(
+            "name", "_bucket",
+            (F.col("_before_group") + F.col("_in_group")).alias("_offset"),
+            F.col("_first.id").alias("_id"),
+            F.col("_first.currency").alias("_currency"),
+        )
     )
     return partial.join(offsets, ["name", "_bucket"]).select(
         "seq",

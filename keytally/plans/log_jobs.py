@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.text import TOPIC_LABEL, trace_line
 from keytally.operators import audit, changelog, keyed, reduce, reports
-from keytally.session import new_work_dir, table_path
+from keytally.session import materialize, new_work_dir, table_path
 from keytally.sources import log as L
 
 
@@ -139,8 +139,12 @@ def backward_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changelog_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running total of a name after each of its records."""
-    return changelog.running_totals(_records(spark, data_dir))
+    """The running total of a name after each of its records.
+
+    The running sum reads the records from several branches, so the decoded
+    records are stored once first.
+    """
+    return changelog.running_totals(materialize(_records(spark, data_dir), "changelog_per_record"))
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

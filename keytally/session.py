@@ -49,3 +49,17 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    For plans that read one expensive input (such as freshly decoded
+    records) from several branches: each branch then scans the stored table,
+    with column pruning, instead of recomputing the input; the written table
+    also cuts the lineage, so a lost executor does not replay the parse.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_work_dir(spark, job), "materialized")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -37,7 +37,7 @@ def test_fold_without_associativity(spark):
 
 def test_running_totals_match_brute_force(spark):
     df = records(spark, 2000)
-    got = spark_rows(changelog.running_totals(df, bucket_size=64).select("seq", "id", "name", "price", "currency", "timestamp"))
+    got = spark_rows(changelog.running_totals(df, bucket_size=16, buckets_per_group=4))
     rows = sorted((r.seq, r.id, r.name, r.price, r.currency, r.timestamp) for r in df.collect() if r.name is not None)
     state, want = {}, []
     for seq, id_, name, price, currency, ts in rows:
