@@ -9,8 +9,7 @@ import pytest
 from keytally.plans import ingest_jobs, log_jobs, service, store_jobs, stream_jobs
 from keytally.plans.oracles import STATEMENTS, statement
 
-from compare import duck_rows, mismatches, spark_rows
-from conftest import data_root
+from compare import data_root, duck_rows, mismatches, spark_rows
 
 JOBS = {
     name: getattr(module, name)

@@ -16,8 +16,7 @@ from keytally.operators import keyed, reports
 from keytally.sources import log as L
 
 from builders import log_rows, purchase
-from compare import duck_rows
-from conftest import data_root
+from compare import data_root, duck_rows
 
 
 def java_double(x: float) -> str:

@@ -8,7 +8,8 @@ from keytally.operators import reduce
 from keytally.plans import log_jobs, store_jobs
 from keytally.sources import log as L
 
-from conftest import data_root
+from compare import data_root
+
 
 
 def plan_text(df) -> str:
