@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.operators import audit, keyed, reduce
-from keytally.session import new_work_dir, table_path
+from keytally.session import new_work_dir, read_parquet_if_present, table_path
 from keytally.sources import jsonl
 from keytally.sources import log as L
 from keytally.sources import store as S
@@ -40,13 +40,10 @@ def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only a missing store counts as "not ready"; any other read error fails.
     """
-    try:
-        rows, commits = _rows(spark, data_dir), _commits(spark, data_dir)
-    except Exception as err:  # the store tables do not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return S.empty_entries(spark)
-        raise
-    return S.current_versions(rows, commits)
+    present = [read_parquet_if_present(spark, table_path(data_dir, t)) for t in ("group_store", "store_commits")]
+    if any(table is None for table in present):
+        return S.empty_entries(spark)
+    return S.current_versions(_rows(spark, data_dir), _commits(spark, data_dir))
 
 
 def project_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -63,3 +64,16 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, job), "materialized")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """``spark.read.parquet(path)``, or None when nothing exists at ``path``.
+
+    Only a missing path counts as absent; any other read error is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
+            return None
+        raise

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.schema import LOG_STRUCT, REQUEST_STRUCT
+from keytally.session import read_parquet_if_present
 
 
 def log_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -62,21 +63,18 @@ def request_stream(spark: SparkSession, folder: str, pattern: str | None = None)
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def start_mark(spark: SparkSession, path: str, first_start_us: int | None = None) -> int:
     """The instant (epoch microseconds) this stream starts from.
 
     Saved at ``path`` on first start (``first_start_us``, or now) and read
     back unchanged on every later start and on rebuilds.
     """
-    if not _exists(spark, path):
+    saved = read_parquet_if_present(spark, path)
+    if saved is None:
         instant = first_start_us if first_start_us is not None else time.time_ns() // 1000
         spark.createDataFrame([(int(instant),)], "start_us BIGINT").coalesce(1).write.parquet(path)
-    return spark.read.parquet(path).first()["start_us"]
+        saved = spark.read.parquet(path)
+    return saved.first()["start_us"]
 
 
 def first_start_us(runs: DataFrame) -> int:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.schema import COMMIT_STRUCT, PURCHASE_STRUCT
+from keytally.session import read_parquet_if_present
 from keytally.sources import store as S
 
 
@@ -54,13 +55,8 @@ class StoreWriter:
     def commits(self) -> DataFrame:
         return S.read_commits(self.spark, self.commits_path)
 
-    def has_commits(self) -> bool:
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.commits_path)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
-
     def current(self) -> DataFrame:
         """Current ``(key, value, batch_id)`` entries; empty before any commit."""
-        if not self.has_commits():
+        if read_parquet_if_present(self.spark, self.commits_path) is None:
             return S.empty_entries(self.spark)
         return S.current_versions(self.rows(), self.commits())
