@@ -132,27 +132,31 @@ def purchase_reducer(acc: dict, nxt: dict) -> dict:
 
 FOLD_SCHEMA = "id STRING, name STRING, price DOUBLE, currency STRING, timestamp BIGINT, _first BIGINT"
 
+# Arrival positions per fold bucket: a name's records in one bucket are
+# folded by one task, so a hot name spreads over many tasks.
+FOLD_BUCKET_SIZE = 1 << 16
 
-def _fold_sorted(reducer: Reducer, key: str, order: str
+
+def _fold_sorted(reducer: Reducer, run_keys: list[str], order: str
                  ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Fold rows already sorted by ``(key, order)``: one output row per run of
-    equal keys, tagged with the order of the run's first row."""
+    """Fold rows already sorted by ``run_keys`` then ``order``: one output row
+    per run of equal ``run_keys``, tagged with the order of its first row."""
     columns = list(PURCHASE_FIELDS) + ["_first"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key = None
+        current = None
         acc = None
         first = None
         out: list[dict] = []
         for pdf in batches:
             for row in pdf.to_dict("records"):
-                row_key = row[key]
-                if acc is not None and row_key == current_key:
+                row_key = tuple(row[k] for k in run_keys)
+                if acc is not None and row_key == current:
                     acc = reducer(acc, row)
                 else:
                     if acc is not None:
                         out.append({**acc, "_first": first})
-                    current_key, acc, first = row_key, row, row[order]
+                    current, acc, first = row_key, row, row[order]
             if len(out) >= 10_000:
                 yield pd.DataFrame(out, columns=columns)
                 out = []
@@ -165,37 +169,42 @@ def _fold_sorted(reducer: Reducer, key: str, order: str
 
 
 def fold_by_key(records: DataFrame, reducer: Reducer = purchase_reducer,
-                key: str = "name", order: str = "seq", associative: bool = True) -> DataFrame:
+                key: str = "name", order: str = "seq", associative: bool = True,
+                bucket_size: int = FOLD_BUCKET_SIZE) -> DataFrame:
     """Ordered per-key fold with a caller's ``(accumulator, next) -> accumulator``.
 
     Each key is seeded by its first record, so a key with one record is
-    returned unchanged.  Rows are range-partitioned on ``(key, order)`` and
-    sorted inside each partition, so a key that carries a third of all rows
-    is split over several tasks in arrival order; each task streams through
-    its rows with constant memory per key and emits one partial accumulator
-    per key.  The few partials of a key are then folded again, in order.
-    That second fold needs ``reducer(fold(a), fold(b)) == fold(a + b)``,
-    which holds for the purchase reducer.  A reducer without that property
-    must pass ``associative=False``: each key then goes whole to one task
-    (streamed, never held in memory).
+    returned unchanged.  Rows are hash-partitioned on ``(key, order div
+    bucket_size)`` and sorted inside each partition, so a key that carries a
+    third of all rows is split over many tasks; each task streams through its
+    rows with constant memory and emits one partial accumulator per (key,
+    bucket).  The few partials of a key are then folded again in arrival
+    order.  That second fold needs ``reducer(fold(a), fold(b)) == fold(a +
+    b)``, which holds for the purchase reducer.  A reducer without that
+    property must pass ``associative=False``: each key then goes whole to one
+    task (streamed, never held in memory).
 
     Prefer :func:`reduce_purchases` whenever the reducer can be written as
     aggregate expressions; it runs in the JVM with map-side pre-aggregation.
     """
     rows = named(records).select(F.col(order).cast("bigint").alias(order), *PURCHASE_FIELDS)
-    if associative:
-        spread = rows.repartitionByRange(key, order)
-    else:
-        spread = rows.repartition(key)
-    partials = spread.sortWithinPartitions(key, order).mapInPandas(
-        _fold_sorted(reducer, key, order), FOLD_SCHEMA
-    )
     if not associative:
-        return partials.select(*PURCHASE_FIELDS)
+        return (
+            rows.repartition(key)
+            .sortWithinPartitions(key, order)
+            .mapInPandas(_fold_sorted(reducer, [key], order), FOLD_SCHEMA)
+            .select(*PURCHASE_FIELDS)
+        )
+    bucketed = rows.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)).cast("bigint"))
+    partials = (
+        bucketed.repartition(key, "_bucket")
+        .sortWithinPartitions(key, "_bucket", order)
+        .mapInPandas(_fold_sorted(reducer, [key, "_bucket"], order), FOLD_SCHEMA)
+    )
     return (
         partials.repartition(key)
         .sortWithinPartitions(key, "_first")
         .withColumnRenamed("_first", order)
-        .mapInPandas(_fold_sorted(reducer, key, order), FOLD_SCHEMA)
+        .mapInPandas(_fold_sorted(reducer, [key], order), FOLD_SCHEMA)
         .select(*PURCHASE_FIELDS)
     )

@@ -26,7 +26,10 @@ def records(spark, n=3000):
 
 def test_fold_matches_reduce_with_hot_key(spark):
     df = records(spark)
-    assert not mismatches(spark_rows(reduce.fold_by_key(df)), spark_rows(reduce.reduce_purchases(df)))
+    want = spark_rows(reduce.reduce_purchases(df))
+    assert not mismatches(spark_rows(reduce.fold_by_key(df)), want)
+    # small buckets: the hot name is folded in many pieces on many tasks
+    assert not mismatches(spark_rows(reduce.fold_by_key(df, bucket_size=7)), want)
 
 
 def test_fold_without_associativity(spark):
