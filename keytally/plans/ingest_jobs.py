@@ -92,9 +92,11 @@ def publish(spark: SparkSession, requests: DataFrame, topic_dir: str,
     fails the run.
     """
     records = topic_records(R.bound_elements(requests))
-    staged = os.path.join(topic_dir + "-staged", os.path.basename(topic_dir))
-    records.write.mode("overwrite").parquet(staged)
-    written = spark.read.parquet(staged)
+    # the numbered records are stored once, so the topic append and the
+    # report read exactly what was numbered
+    numbered = topic_dir.rstrip("/") + "_numbered"
+    records.write.mode("overwrite").parquet(numbered)
+    written = spark.read.parquet(numbered)
     T.append(T.as_topic_records(written, partitions), topic_dir)
     landed = spark.read.parquet(topic_dir).join(written.select("seq"), "seq", "left_semi")
     return written, audit.delivery_report(landed)
