@@ -40,3 +40,36 @@ def test_job_matches_reference_sql(spark, job):
 
 def test_every_reference_statement_has_a_job():
     assert set(STATEMENTS) == set(JOBS)
+
+
+# Jobs that never decode a topic value: they must match on the odd tables
+# (nulls, repeated rows, repeated keys) as well.
+ODD_SAFE = sorted(
+    job for job in JOBS
+    if job in {
+        "dedupe_redelivered_records", "find_undecodable_records", "delivery_report", "start_positions",
+        "downtime_backlog", "scan_table", "scan_or_empty", "project_values", "read_purchase_groups",
+        "scan_table_as_of", "read_changes_since", "upsert_store_batch", "find_uncommitted_batches",
+        "compact_group_store", "retried_batches", "state_growth_by_batch", "ingest_batches",
+        "apply_defaults", "stamp_ingest_time", "reject_bad_requests", "skip_empty_batches",
+        "find_resent_batches", "unknown_field_report", "totals_from_requests", "backfill_requests_into_store",
+    }
+)
+
+
+@pytest.mark.parametrize("job", ODD_SAFE)
+def test_job_matches_reference_sql_on_odd_tables(spark, job):
+    data_dir = os.path.join(data_root(), "odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd tables beside the scale factors")
+    got = spark_rows(JOBS[job](spark, data_dir))
+    assert not mismatches(got, duck_rows(data_dir, statement(job)))
+
+
+@pytest.mark.parametrize("job", ["reduce_purchases", "decode_records", "group_by_key", "changelog_per_record"])
+def test_decoding_jobs_fail_on_null_values(spark, job):
+    data_dir = os.path.join(data_root(), "odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd tables beside the scale factors")
+    with pytest.raises(Exception, match="undecodable purchase record"):
+        JOBS[job](spark, data_dir).collect()
