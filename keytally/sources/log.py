@@ -95,19 +95,42 @@ def decode(log: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     Narrow: no shuffle.  Fails the job on the first undecodable value.
     ``carry`` names landed columns to keep beside the decoded ones.
+
+    Three projections: parse, type each numeric field once, then check and
+    default.  Each step's outputs are used several times by the next, so the
+    optimizer keeps them apart instead of inlining (and re-running) the parse
+    and the number checks.
     """
-    value = F.col("value")
-    parsed = J.parse_fields(value)
-    reason = undecodable_reason(value, parsed)
-    return log.select(
+    parsed = log.select(
+        "seq", "partition", "offset", "value", "published_at", *carry,
+        J.parse_fields(F.col("value")).alias("_p"),
+    )
+    p = F.col("_p")
+    typed = parsed.select(
+        "*",
+        J.finite_number(p["price"]).alias("_price"),
+        J.integer_number(p["timestamp"]).alias("_ts"),
+    )
+    reason = (
+        F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
+        .when(~J.is_object(p), F.lit(NOT_OBJECT))
+        .when(p["price"].isNotNull() & F.col("_price").isNull(), F.lit(BAD_PRICE))
+        .when(p["timestamp"].isNotNull() & F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
+    )
+    timestamp = (
+        F.when(p["timestamp"].isNotNull(), F.col("_ts"))
+        .when(J.has_key(F.col("value"), "timestamp"), F.lit(0).cast("bigint"))
+        .otherwise(epoch_millis(F.col("published_at")))
+    )
+    return typed.select(
         _checked_seq(F.col("seq"), reason).alias("seq"),
         F.col("partition"),
         F.col("offset"),
-        parsed["id"].alias("id"),
-        parsed["name"].alias("name"),
-        J.bind_price(parsed).alias("price"),
-        J.bind_currency(parsed, value).alias("currency"),
-        J.bind_timestamp(parsed, value, epoch_millis(F.col("published_at"))).alias("timestamp"),
+        p["id"].alias("id"),
+        p["name"].alias("name"),
+        F.when(p["price"].isNull(), F.lit(0.0)).otherwise(F.col("_price")).alias("price"),
+        J.bind_currency(p, F.col("value")).alias("currency"),
+        timestamp.alias("timestamp"),
         *[F.col(c) for c in carry],
     )
 
