@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,8 @@ def publish(spark: SparkSession, requests: DataFrame, topic_dir: str,
     records = topic_records(R.bound_elements(requests))
     # the numbered records are stored once, so the topic append and the
     # report read exactly what was numbered
-    numbered = topic_dir.rstrip("/") + "_numbered"
-    records.write.mode("overwrite").parquet(numbered)
+    numbered = os.path.join(topic_dir.rstrip("/") + "_numbered", uuid.uuid4().hex)
+    records.write.mode("errorifexists").parquet(numbered)
     written = spark.read.parquet(numbered)
     T.append(T.as_topic_records(written, partitions), topic_dir)
     landed = spark.read.parquet(topic_dir).join(written.select("seq"), "seq", "left_semi")
@@ -106,7 +107,7 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted purchases to a new file topic; return what was appended."""
     work = new_work_dir(spark, "publish_records")
     written, report = publish(spark, _requests(spark, data_dir), os.path.join(work, "topic"))
-    report.write.mode("overwrite").parquet(os.path.join(work, "delivery"))
+    report.write.mode("errorifexists").parquet(os.path.join(work, "delivery"))
     return written
 
 
@@ -115,9 +116,9 @@ def accept_purchase_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted purchases, report offsets and write them as JSON Lines."""
     requests = _requests(spark, data_dir)
     work = new_work_dir(spark, "accept_purchase_batches")
-    R.refused(requests).write.mode("overwrite").parquet(os.path.join(work, "refused"))
+    R.refused(requests).write.mode("errorifexists").parquet(os.path.join(work, "refused"))
     written, report = publish(spark, requests, os.path.join(work, "topic"))
-    report.write.mode("overwrite").parquet(os.path.join(work, "delivery"))
+    report.write.mode("errorifexists").parquet(os.path.join(work, "delivery"))
     jsonl.write_json_lines(
         jsonl.with_json(R.bound_elements(requests), "request_seq", "pos"),
         os.path.join(work, "accepted_json"),

@@ -112,9 +112,9 @@ def trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("line"),
     )
     path = new_work_dir(spark, "trace_stream")
-    lines.write.mode("overwrite").parquet(os.path.join(path, "lines"))
+    lines.write.mode("errorifexists").parquet(os.path.join(path, "lines"))
     stored = spark.read.parquet(os.path.join(path, "lines"))
-    stored.select("line").write.mode("overwrite").text(os.path.join(path, "text"))
+    stored.select("line").write.mode("errorifexists").text(os.path.join(path, "text"))
     return stored
 
 
@@ -157,7 +157,7 @@ def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     the stream's checkpoints and returned read back."""
     positions = audit.start_positions(_log(spark, data_dir), audit.first_start(_runs(spark, data_dir)))
     path = os.path.join(new_work_dir(spark, "start_positions"), "start_positions")
-    positions.write.mode("overwrite").parquet(path)
+    positions.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

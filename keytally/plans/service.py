@@ -8,13 +8,15 @@
    updates, and keeps the store (committed batches only).
 3. The current totals are served from the store, also as JSON Lines.
 
-Re-running with the same work folder resumes: the start mark and the
-stream checkpoints are reused, so totals are never reset.
+Re-running with the same work folder resumes the stream: the start mark and
+the stream checkpoints are reused, so totals are never reset.  Publishing the
+same requests again appends them again, as a re-sent batch would.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +35,7 @@ def publish_after(spark: SparkSession, requests: DataFrame, log: DataFrame, topi
                   refused_dir: str) -> None:
     """Publish accepted elements to ``topic_dir`` with seqs above every seq in ``log``."""
     base = T.max_seq(log).first()["max_seq"] + 1
-    R.refused(requests).write.mode("overwrite").parquet(refused_dir)
+    R.refused(requests).write.mode("errorifexists").parquet(refused_dir)
     records = topic_records(R.bound_elements(requests), base)
     T.append(T.as_topic_records(records, TOPIC_PARTITIONS), topic_dir)
 
@@ -44,7 +46,7 @@ def run_service(spark: SparkSession, log_folder: str, log_pattern: str | None,
     mark = src.start_mark(spark, src.mark_path(work), src.first_start_us(runs))
     topic_dir = os.path.join(work, "topic")
     log = L.read_log(spark, os.path.join(log_folder, log_pattern) if log_pattern else log_folder)
-    publish_after(spark, requests, log, topic_dir, os.path.join(work, "refused"))
+    publish_after(spark, requests, log, topic_dir, os.path.join(work, "refused", uuid.uuid4().hex))
     landed = src.from_mark(src.log_stream(spark, log_folder, log_pattern), mark).unionByName(
         src.log_stream(spark, topic_dir)
     )

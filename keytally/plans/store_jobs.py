@@ -83,7 +83,7 @@ def upsert_store_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = S.versions_as_of(rows, commits, CHANGES_SINCE_INSTANT)
     changes = S.changes_since(rows, commits, CHANGES_SINCE_INSTANT)
     path = new_work_dir(spark, "upsert_store_batch")
-    S.upsert(snapshot, changes).write.mode("overwrite").parquet(path)
+    S.upsert(snapshot, changes).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -117,5 +117,5 @@ def merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     records = L.decode_distinct(L.read_log_for_decoding(spark, table_path(data_dir, "purchase_log")))
     merged = reduce.merge_increment(base, records)
     path = new_work_dir(spark, "merge_increment")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -26,4 +26,4 @@ def with_json(rows: DataFrame, *keep: str) -> DataFrame:
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write rows holding a ``json`` column as JSON Lines text files."""
-    rows.select("json").write.mode("overwrite").text(path)
+    rows.select("json").write.mode("errorifexists").text(path)

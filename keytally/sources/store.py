@@ -131,11 +131,11 @@ def write_snapshot(entries: DataFrame, path: str) -> int | None:
     sees entries without their mark.
     """
     entries = entries.select(*ENTRY_COLUMNS)
-    entries.write.mode("overwrite").parquet(f"{path}/entries")
+    entries.write.mode("errorifexists").parquet(f"{path}/entries")
     spark = entries.sparkSession
     stored = spark.read.parquet(f"{path}/entries")
     covers = stored.agg(F.max("batch_id").alias("covers_batch_id"))
-    covers.coalesce(1).write.mode("overwrite").parquet(f"{path}/covers")
+    covers.coalesce(1).write.mode("errorifexists").parquet(f"{path}/covers")
     row = spark.read.parquet(f"{path}/covers").first()
     return None if row is None else row["covers_batch_id"]
 

@@ -15,10 +15,10 @@ an executor's local state was wiped; a rebuild uses a new checkpoint and a
 new table.  The seq-dedupe state grows with the log; a source that never
 redelivers can switch it off.
 
-Every output of a micro-batch is written idempotently per ``batch_id``
-(overwrite of that batch's folder), so a replayed batch after a crash
-rewrites the same rows; the store's commit row is appended after its rows
-and records each attempt.
+Every output of a micro-batch is appended under its ``batch_id``; a batch
+replayed after a crash appends identical copies, which readers collapse, so
+no run deletes what an earlier one wrote.  The store's commit row is
+appended after its rows and records each attempt.
 
 The input trace (one line per re-keyed record) is a second streaming query
 over the same source with its own checkpoint.
@@ -131,12 +131,12 @@ class LiveTotalsJob:
         try:
             (
                 updates.select(*PURCHASE_FIELDS)
-                .write.mode("overwrite")
+                .write.mode("append")
                 .parquet(os.path.join(self.changes_path, f"batch_id={batch_id}"))
             )
             (
                 table_trace(updates)
-                .write.mode("overwrite")
+                .write.mode("append")
                 .text(os.path.join(self.table_trace_path, f"batch_id={batch_id}"))
             )
             entries = updates.select(
@@ -187,14 +187,16 @@ class LiveTotalsJob:
         return StoreWriter(spark, self.table_path)
 
     def changes(self, spark: SparkSession) -> DataFrame:
+        """One row per changed name per micro-batch (replayed copies collapsed)."""
         return spark.read.parquet(self.changes_path).select(
             F.col("batch_id").cast("bigint").alias("batch_id"), *PURCHASE_FIELDS
-        )
+        ).distinct()
 
     def table_lines(self, spark: SparkSession) -> DataFrame:
+        """Table trace lines per micro-batch (replayed copies collapsed)."""
         return spark.read.text(self.table_trace_path).select(
             F.col("batch_id").cast("bigint").alias("batch_id"), F.col("value").alias("line")
-        )
+        ).distinct()
 
     def topic_lines(self, spark: SparkSession) -> DataFrame:
         return spark.read.text(self.topic_trace_path).select(F.col("value").alias("line"))

@@ -4,7 +4,9 @@ Layout under the table folder, the same two tables the readers in
 :mod:`keytally.sources.store` take:
 
 * ``rows/batch_id=N/`` - the entries ``(key, value)`` the batch touched,
-  overwritten whole when a batch is replayed, so a retry is idempotent;
+  appended; a replayed batch appends identical copies, which readers
+  collapse (a key's row per batch is the same whichever copy is read), so a
+  retry never deletes what an earlier run wrote;
 * ``commits/`` - one appended row per attempt ``(batch_id, run_id,
   started_at, committed_at)``, written only after the batch's rows are
   complete.
@@ -42,7 +44,7 @@ class StoreWriter:
         started = dt.datetime.now(dt.timezone.utc)
         (
             entries.select("key", F.col("value").cast(PURCHASE_STRUCT).alias("value"))
-            .write.mode("overwrite")
+            .write.mode("append")
             .parquet(os.path.join(self.rows_path, f"batch_id={batch_id}"))
         )
         committed = dt.datetime.now(dt.timezone.utc)
