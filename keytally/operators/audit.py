@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keytally.session import work_root
 from keytally.sources.store import commit_times
 
 
+# Row bound under which a checked side is broadcast; above it the join
+# shuffles both sides as usual.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it holds at most ``limit`` rows.
+
+    The side is first stored as a reliable checkpoint (in the session's
+    shared checkpoint folder) so that counting it does not compute it twice.
+    """
+    work_root(side.sparkSession)
+    stored = side.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
 def first_start(runs: DataFrame) -> Column:
     """The application's first start (smallest run start) as a scalar."""
     return runs.agg(F.min("started_at")).scalar()
@@ -35,9 +52,12 @@ def start_positions(log: DataFrame, start: Column) -> DataFrame:
     starts = log.groupBy("partition").agg(
         F.min(F.when(F.col("published_at") >= start, F.col("offset"))).alias("start_offset")
     )
+    # one row per topic partition: a shuffle join on partition would put a
+    # whole topic partition in one task, so the (checked) small side is
+    # broadcast
     return (
         log.select("partition", "offset")
-        .join(starts, "partition")
+        .join(broadcast_if_small(starts), "partition")
         .groupBy("partition", "start_offset")
         .agg(
             F.count_distinct(
@@ -54,15 +74,26 @@ def start_positions(log: DataFrame, start: Column) -> DataFrame:
 def downtime_gaps(runs: DataFrame) -> DataFrame:
     """Each stop followed by a later start: ``(run_id, stopped_at, next_started_at)``.
 
-    app_runs holds one row per application start; the self-join below is
-    over that handful of rows only.
+    Starts and stops of one application form a timeline; the next start
+    after a stop is the smallest start among the later events (a start at
+    the very instant of the stop is not after it).
     """
-    starts = runs.select(F.col("started_at").alias("next_started_at"))
-    stops = runs.where(F.col("stopped_at").isNotNull()).select("run_id", "stopped_at")
+    events = runs.select(
+        "application_id", F.col("started_at").alias("at"), F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("run_id"),
+    ).unionByName(
+        runs.where(F.col("stopped_at").isNotNull()).select(
+            "application_id", F.col("stopped_at").alias("at"), F.lit(1).alias("kind"), "run_id"
+        )
+    )
+    later = Window.partitionBy("application_id").orderBy("at", "kind").rowsBetween(1, Window.unboundedFollowing)
     return (
-        stops.join(starts, F.col("next_started_at") > F.col("stopped_at"))
-        .groupBy("run_id", "stopped_at")
-        .agg(F.min("next_started_at").alias("next_started_at"))
+        events.select(
+            "run_id", "kind", F.col("at").alias("stopped_at"),
+            F.min(F.when(F.col("kind") == 0, F.col("at"))).over(later).alias("next_started_at"),
+        )
+        .where((F.col("kind") == 1) & F.col("next_started_at").isNotNull())
+        .select("run_id", "stopped_at", "next_started_at")
     )
 
 
@@ -83,9 +114,11 @@ def downtime_backlog(log: DataFrame, runs: DataFrame) -> DataFrame:
             F.sequence(F.to_date("stopped_at"), F.to_date("next_started_at"))
         ).alias("_day"),
     )
+    # one row per day of downtime, bounded by the calendar, not the log: a
+    # shuffle join on day would put a whole day of records in one task
     hits = (
         log.select("seq", "published_at", F.to_date("published_at").alias("_day"))
-        .join(gap_days, "_day")
+        .join(broadcast_if_small(gap_days), "_day")
         .where(
             (F.col("published_at") >= F.col("stopped_at"))
             & (F.col("published_at") < F.col("next_started_at"))
