@@ -67,20 +67,19 @@ def running_totals(records: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE,
     per_group = per_bucket.groupBy("name", "_group").agg(
         F.sum("_total").alias("_total"), F.min("_first").alias("_first")
     )
-    across = Window.partitionBy("name").orderBy("_group").rowsBetween(*before)
+    across = Window.partitionBy("name").orderBy("_group")
     group_offsets = per_group.select(
-        "name", "_group", F.coalesce(F.sum("_total").over(across), F.lit(0.0)).alias("_before_group")
+        "name", "_group",
+        F.coalesce(F.sum("_total").over(across.rowsBetween(*before)), F.lit(0.0)).alias("_before_group"),
+        # the name's first record: the earliest group's earliest record
+        F.first("_first").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("_name_first"),
     )
-    name_first = per_group.groupBy("name").agg(F.min("_first").alias("_first"))
-    offsets = (
-        bucket_offsets.join(group_offsets, ["name", "_group"])
-        .join(name_first, "name")
-        .select(
-            "name", "_bucket",
-            (F.col("_before_group") + F.col("_in_group")).alias("_offset"),
-            F.col("_first.id").alias("_id"),
-            F.col("_first.currency").alias("_currency"),
-        )
+    offsets = bucket_offsets.join(group_offsets, ["name", "_group"]).select(
+        "name", "_bucket",
+        (F.col("_before_group") + F.col("_in_group")).alias("_offset"),
+        F.col("_name_first.id").alias("_id"),
+        F.col("_name_first.currency").alias("_currency"),
     )
     return partial.join(offsets, ["name", "_bucket"]).select(
         "seq",

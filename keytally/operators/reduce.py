@@ -135,6 +135,8 @@ FOLD_SCHEMA = "id STRING, name STRING, price DOUBLE, currency STRING, timestamp
 # Arrival positions per fold bucket: a name's records in one bucket are
 # folded by one task, so a hot name spreads over many tasks.
 FOLD_BUCKET_SIZE = 1 << 16
+# Buckets per group: the partials of one group are folded together first.
+FOLD_BUCKETS_PER_GROUP = 1 << 12
 
 
 def _fold_sorted(reducer: Reducer, run_keys: list[str], order: str
@@ -201,8 +203,18 @@ def fold_by_key(records: DataFrame, reducer: Reducer = purchase_reducer,
         .sortWithinPartitions(key, "_bucket", order)
         .mapInPandas(_fold_sorted(reducer, [key, "_bucket"], order), FOLD_SCHEMA)
     )
+    # fold the partials of each group of buckets, then each name's group
+    # partials: every task sees a bounded slice of a hot name
+    group = F.floor(F.col("_first") / F.lit(bucket_size * FOLD_BUCKETS_PER_GROUP)).cast("bigint")
+    group_partials = (
+        partials.withColumn("_group", group)
+        .repartition(key, "_group")
+        .sortWithinPartitions(key, "_group", "_first")
+        .withColumnRenamed("_first", order)
+        .mapInPandas(_fold_sorted(reducer, [key, "_group"], order), FOLD_SCHEMA)
+    )
     return (
-        partials.repartition(key)
+        group_partials.repartition(key)
         .sortWithinPartitions(key, "_first")
         .withColumnRenamed("_first", order)
         .mapInPandas(_fold_sorted(reducer, [key], order), FOLD_SCHEMA)

@@ -30,6 +30,13 @@ def test_fold_matches_reduce_with_hot_key(spark):
     assert not mismatches(spark_rows(reduce.fold_by_key(df)), want)
     # small buckets: the hot name is folded in many pieces on many tasks
     assert not mismatches(spark_rows(reduce.fold_by_key(df, bucket_size=7)), want)
+    # one bucket per group as well: three levels of partials
+    original = reduce.FOLD_BUCKETS_PER_GROUP
+    reduce.FOLD_BUCKETS_PER_GROUP = 3
+    try:
+        assert not mismatches(spark_rows(reduce.fold_by_key(df, bucket_size=5)), want)
+    finally:
+        reduce.FOLD_BUCKETS_PER_GROUP = original
 
 
 def test_fold_without_associativity(spark):
