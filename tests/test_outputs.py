@@ -144,3 +144,14 @@ def test_trace_stream_lines_cover_every_record(spark):
     want = duck_rows(sf, "SELECT count(DISTINCT seq) FROM purchase_log")[0][0]
     assert lines.count() == want
     assert lines.where(~F.col("line").startswith("[purchases_topic]: ")).count() == 0
+
+
+def test_name_variants_group_case_spacing_and_normal_form(spark):
+    nfc = "caf\u00e9"
+    nfd = "cafe\u0301"
+    names = [nfc, nfd, "CAF\u00c9", "\u00a0caf\u00e9 ", "tea", "Tea", "milk", None]
+    values = [purchase(str(i), n, 1, "RUR", 1) for i, n in enumerate(names)]
+    rows = {r.loose_name: r for r in reports.name_variants(L.decode_distinct(log_rows(spark, values))).collect()}
+    assert set(rows) == {nfc, "tea"}
+    assert sorted(rows[nfc].variants) == sorted([nfc, nfd, "CAF\u00c9", "\u00a0caf\u00e9 "])
+    assert rows[nfc].records == 4 and rows["tea"].records == 2
