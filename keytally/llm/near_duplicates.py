@@ -11,9 +11,8 @@ five-word shingles reaches ``percent``.  The steps:
 4. A pair's signatures are compared batch by batch.  It is dropped once the
    posterior probability of reaching the threshold falls below the chosen
    miss probability.  The survivors are verified on their full sets.
-5. Buckets that still hold several components are finished exactly: a member
-   whose shingles occur in too few others can't be linked and goes, and
-   members of different components are compared by steps 4's tests.
+5. Buckets that still hold several components are finished exactly: bounds on
+   what two documents can share leave few pairs, which step 4 tests.
 
 Defined cases: a null or empty text has no shingles and is linked with
 nothing.  A text of one to four words has one shingle, its whole sequence.
@@ -28,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.llm.links import component_labels
@@ -37,6 +36,8 @@ from keytally.session import materialize
 
 BAND_ROWS = 5
 MISS = 1e-6
+#: Shingles in at most so many open documents are rare.
+RARE_DOCS = 10
 
 _PROFILE = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, signature binary"
 _RANDOM = np.random.Generator(np.random.PCG64(85))
@@ -177,8 +178,11 @@ def _remaining_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, perc
     """Pairs of different components that the first comparisons leave open.
 
     ``members`` are the bucket rows without each bucket's compared member.
-    A pair's overlap can't exceed the number of shingles that either document
-    shares with any other open document, which rules nearly all pairs out.
+    What two documents share is at most the smaller number of their common
+    shingles (those in over ``RARE_DOCS`` open documents) and exactly what they
+    share of the rare ones.  Pairs that share rare shingles are found by these,
+    which gives few pairs for each.  All others need enough common shingles,
+    which edited copies of one text don't have.
     """
     placed = members.join(roots, F.col("doc_id") == F.col("id"), "left").select(
         "bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
@@ -187,25 +191,33 @@ def _remaining_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, perc
     homes = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("home"), F.count("*").alias("roots"))
     open_rows = materialize(placed.join(homes.where("roots > 1").drop("roots"), "bucket"), "open_buckets")
     open_sets = sets.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi")
-    single = (
-        open_sets.mapInArrow(_shingle_rows, "shingle long, doc_id long")
-        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-        .groupBy("doc_id").agg(F.count("*").alias("own"))
+    held = materialize(open_sets.mapInArrow(_shingle_rows, "shingle long, doc_id long"), "open_shingles")
+    rare = materialize(
+        held.join(held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE_DOCS), "shingle"), "rare_shingles"
     )
-    able = (
-        open_rows.join(single, "doc_id", "left")
-        .withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-        .where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
-        .drop("own")
+    counts = rare.groupBy("doc_id").agg(F.count_if(F.col("n") == 1).alias("single"), F.count("*").alias("rare"))
+    able = materialize(
+        open_rows.join(counts, "doc_id", "left")
+        .where((F.col("n_shingles") - F.coalesce("single", F.lit(0))) * 100 >= F.col("n_shingles") * percent)
+        .withColumn("common", F.col("n_shingles") - F.coalesce("rare", F.lit(0))),
+        "open_members",
     )
-    able = materialize(able, "open_members")
+
+    def enough(shared: Column) -> Column:
+        return shared * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent
+
+    pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
+    common = F.least("x.common", "y.common")
     x, y = able.where("root <> home").alias("x"), able.alias("y")
-    enough = F.least("x.shared", "y.shared") * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent
-    return (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & enough)
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-    )
+    by_bucket = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & enough(common))
+
+    docs = able.select("doc_id", "n_shingles", "root", "common").distinct()
+    few = rare.where("n > 1").join(docs, "doc_id", "left_semi")
+    both = few.alias("x").join(few.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")))
+    both = both.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("n"))
+    by_rare = both.join(docs.alias("x"), F.col("a") == F.col("x.doc_id")).join(docs.alias("y"), F.col("b") == F.col("y.doc_id"))
+    by_rare = by_rare.where((F.col("x.root") != F.col("y.root")) & enough(common + F.col("n")))
+    return by_bucket.select(*pair).unionByName(by_rare.select("a", "b")).distinct()
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 80, miss: float = MISS) -> DataFrame:
