@@ -20,14 +20,13 @@ from keytally.schema import DEFAULT_CURRENCY, PURCHASE_FIELDS
 # mismatch.
 FIELDS_AS_TEXT = ", ".join(f"`{name}` STRING" for name in PURCHASE_FIELDS)
 
-# Field that receives the raw text of anything that is not a strict JSON
-# object: malformed text, arrays, bare scalars and the literal null.
+# Field that receives the text of anything that is not a strict JSON object:
+# malformed text, arrays, bare scalars and the literal null.
 NOT_OBJECT_FIELD = "_not_object"
 
 # Strict JSON: no single quotes, no NaN/Infinity literals.
 STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": NOT_OBJECT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -38,14 +37,47 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# Closes the array that a value is wrapped in for parsing; no producer sends it.
+END_FIELD = "_end_of_value"
+
+# An id written as a number with a fraction or exponent, which the parser
+# would rewrite (1.50 becomes 1.5).
+REWRITTEN_NUMBER = r"^-?[0-9.]+(E-?[0-9]+)?$"
+ID_AS_NUMBER = r'"id"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def _given_id(json_text: Column, parsed: Column) -> Column:
+    """The id as sent: a number keeps its digits, also after a point."""
+    same = F.filter(
+        F.regexp_extract_all(json_text, F.lit(ID_AS_NUMBER), F.lit(1)),
+        lambda n: n.try_cast("double") == parsed.try_cast("double"),
+    )
+    rewritten = parsed.contains(".") & parsed.rlike(REWRITTEN_NUMBER)
+    return F.when(rewritten, F.coalesce(F.get(same, F.size(same) - 1), parsed)).otherwise(parsed)
+
+
 def parse_fields(json_text: Column) -> Column:
     """Parse a JSON object into a struct of the five purchase fields as text.
 
     The struct's ``_not_object`` field holds the input when it is not a strict
-    JSON object; the five fields are then null.
+    JSON object and nothing else; the five fields are then null.  The parser
+    alone would accept an empty text and ignore what follows an object, so the
+    value is parsed as the first of two elements, of which the second closes it.
     """
-    schema = f"{FIELDS_AS_TEXT}, `{NOT_OBJECT_FIELD}` STRING"
-    return F.from_json(json_text, schema, STRICT_OPTIONS)
+    element = f"ARRAY<STRUCT<{FIELDS_AS_TEXT}, `{END_FIELD}` STRING>>"
+    closed = F.concat(F.lit("["), json_text, F.lit(f',{{"{END_FIELD}":"x"}}]'))
+
+    def fields(parsed: Column) -> Column:
+        value = F.get(parsed, 0)
+        whole = (F.size(parsed) == 2) & value.isNotNull() & F.get(parsed, 1)[END_FIELD].isNotNull()
+        ok = F.coalesce(whole, F.lit(False))
+        given = {name: value[name] for name in PURCHASE_FIELDS} | {"id": _given_id(json_text, value["id"])}
+        return F.struct(
+            *[F.when(ok, column).alias(name) for name, column in given.items()],
+            F.when(~ok, json_text).alias(NOT_OBJECT_FIELD),
+        )
+
+    return F.get(F.transform(F.array(F.from_json(closed, element, STRICT_OPTIONS)), fields), 0)
 
 
 def is_object(parsed: Column) -> Column:

@@ -57,9 +57,18 @@ def _element_texts(body: Column) -> Column:
 
 
 def _is_json(body: Column) -> Column:
-    """True when ``body`` is one valid JSON value of any type."""
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ELEMENTS_AS_TEXT, J.STRICT_OPTIONS)
-    return wrapped.isNotNull() & (F.size(wrapped) == 1)
+    """True when ``body`` is one valid JSON value of any type and nothing else."""
+    closed = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{J.END_FIELD}"]')), ELEMENTS_AS_TEXT, J.STRICT_OPTIONS)
+    return F.coalesce((F.size(closed) == 2) & (F.get(closed, 1) == J.END_FIELD), F.lit(False))
+
+
+def _holds_objects(body: Column) -> Column:
+    """True when ``body`` is an array of nothing but objects and nulls.
+
+    An element's text alone doesn't tell an object from a string that holds one.
+    """
+    closed = F.concat(F.lit("["), body, F.lit(f',[{{"{J.END_FIELD}":"x"}}]]'))
+    return F.coalesce(F.size(F.from_json(closed, "ARRAY<ARRAY<MAP<STRING, STRING>>>", J.STRICT_OPTIONS)) == 2, F.lit(False))
 
 
 def _element_ok(e: Column) -> Column:
@@ -71,18 +80,18 @@ def classify(requests: DataFrame) -> DataFrame:
     reason, or null when accepted) to each request; keep all columns."""
     texts = _element_texts(F.col("body"))
     parsed = F.transform(texts, lambda t: F.struct(t.alias("t"), J.parse_fields(t).alias("p")))
-    with_elements = requests.withColumn("elements", parsed)
+    with_elements = requests.withColumn("elements", parsed).withColumn("_json", _is_json(F.col("body")))
     elements = F.col("elements")
     reason = (
         F.when(F.col("body").isNull(), F.lit(None))
-        .when(elements.isNull() & ~_is_json(F.col("body")), F.lit(MALFORMED_JSON))
+        .when(~F.col("_json"), F.lit(MALFORMED_JSON))
         .when(elements.isNull(), F.lit(NOT_ARRAY))
         .when(F.size(elements) == 0, F.lit(None))
         .when(F.exists(elements, lambda e: e["t"].isNull()), F.lit(NULL_ELEMENT))
-        .when(F.exists(elements, lambda e: ~J.is_object(e["p"])), F.lit(NOT_OBJECT))
+        .when(~_holds_objects(F.col("body")), F.lit(NOT_OBJECT))
         .when(F.exists(elements, lambda e: ~_element_ok(e)), F.lit(BAD_FIELD))
     )
-    return with_elements.withColumn("reason", reason.cast("string"))
+    return with_elements.withColumn("reason", reason.cast("string")).drop("_json")
 
 
 # Selection below is written with generators (explode of an empty or null
@@ -113,7 +122,7 @@ def refused(requests: DataFrame) -> DataFrame:
 def non_empty(requests: DataFrame) -> DataFrame:
     """Requests whose body is a JSON array with at least one element (null
     elements count); ``elements`` is the array length."""
-    size = F.size(_element_texts(F.col("body"))).cast("int")
+    size = F.when(_is_json(F.col("body")), F.size(_element_texts(F.col("body")))).cast("int")
     return requests.select(
         "request_seq",
         _present(F.when(size > 0, size)).alias("elements"),
