@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 DEPTH = 4
 #: A context gets a node when it was seen so often in the fitted texts.
-LEAST_SEEN = 40
+LEAST_SEEN = 100
 #: The fitted sample: so many texts of each language, of at most so many characters.
 SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 50_000
