@@ -170,53 +170,32 @@ def _fold_sorted(reducer: Reducer, run_keys: list[str], order: str
     return run
 
 
-def fold_by_key(records: DataFrame, reducer: Reducer = purchase_reducer,
-                key: str = "name", order: str = "seq", associative: bool = True,
-                bucket_size: int = FOLD_BUCKET_SIZE) -> DataFrame:
+def fold_by_key(records: DataFrame, reducer: Reducer = purchase_reducer, combine: Reducer | None = None,
+                key: str = "name", order: str = "seq", bucket_size: int = FOLD_BUCKET_SIZE) -> DataFrame:
     """Ordered per-key fold with a caller's ``(accumulator, next) -> accumulator``.
 
     Each key is seeded by its first record, so a key with one record is
-    returned unchanged.  Rows are hash-partitioned on ``(key, order div
-    bucket_size)`` and sorted inside each partition, so a key that carries a
-    third of all rows is split over many tasks; each task streams through its
-    rows with constant memory and emits one partial accumulator per (key,
-    bucket).  The few partials of a key are then folded again in arrival
-    order.  That second fold needs ``reducer(fold(a), fold(b)) == fold(a +
-    b)``, which holds for the purchase reducer.  A reducer without that
-    property must pass ``associative=False``: each key then goes whole to one
-    task (streamed, never held in memory).
+    returned unchanged.  An exact fold in order needs all of a key's records in
+    one task, which streams through them with constant memory.
+
+    With ``combine``, which joins the accumulators of two successive runs of a
+    key, a key that carries a third of all rows is split over many tasks.  Rows
+    are then hash-partitioned on ``(key, order div bucket_size)``, each task
+    gives one accumulator per (key, bucket), and these are combined in arrival
+    order, first within groups of buckets.  For reducers whose accumulators can
+    serve as records, such as the purchase reducer, it is the reducer itself.
 
     Prefer :func:`reduce_purchases` whenever the reducer can be written as
     aggregate expressions; it runs in the JVM with map-side pre-aggregation.
     """
     rows = named(records).select(F.col(order).cast("bigint").alias(order), *PURCHASE_FIELDS)
-    if not associative:
-        return (
-            rows.repartition(key)
-            .sortWithinPartitions(key, order)
-            .mapInPandas(_fold_sorted(reducer, [key], order), FOLD_SCHEMA)
-            .select(*PURCHASE_FIELDS)
-        )
-    bucketed = rows.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)).cast("bigint"))
-    partials = (
-        bucketed.repartition(key, "_bucket")
-        .sortWithinPartitions(key, "_bucket", order)
-        .mapInPandas(_fold_sorted(reducer, [key, "_bucket"], order), FOLD_SCHEMA)
-    )
-    # fold the partials of each group of buckets, then each name's group
-    # partials: every task sees a bounded slice of a hot name
-    group = F.floor(F.col("_first") / F.lit(bucket_size * FOLD_BUCKETS_PER_GROUP)).cast("bigint")
-    group_partials = (
-        partials.withColumn("_group", group)
-        .repartition(key, "_group")
-        .sortWithinPartitions(key, "_group", "_first")
-        .withColumnRenamed("_first", order)
-        .mapInPandas(_fold_sorted(reducer, [key, "_group"], order), FOLD_SCHEMA)
-    )
-    return (
-        group_partials.repartition(key)
-        .sortWithinPartitions(key, "_first")
-        .withColumnRenamed("_first", order)
-        .mapInPandas(_fold_sorted(reducer, [key], order), FOLD_SCHEMA)
-        .select(*PURCHASE_FIELDS)
-    )
+
+    def fold(rows: DataFrame, step: Reducer, keys: list[str]) -> DataFrame:
+        placed = rows.repartition(*keys).sortWithinPartitions(*keys, order)
+        return placed.mapInPandas(_fold_sorted(step, keys, order), FOLD_SCHEMA).withColumnRenamed("_first", order)
+
+    if combine is None:
+        return fold(rows, reducer, [key]).select(*PURCHASE_FIELDS)
+    for step, size in ((reducer, bucket_size), (combine, bucket_size * FOLD_BUCKETS_PER_GROUP)):
+        rows = fold(rows.withColumn("_bucket", F.floor(F.col(order) / F.lit(size)).cast("bigint")), step, [key, "_bucket"])
+    return fold(rows, combine, [key]).select(*PURCHASE_FIELDS)

@@ -146,6 +146,7 @@ def backfill_requests_into_store(spark: SparkSession, data_dir: str) -> DataFram
     merged = reduce.merge_increment(base, _request_records(spark, data_dir))
     work = new_work_dir(spark, "backfill_requests_into_store")
     writer = StoreWriter(spark, work)
-    next_batch = S.commit_times(commits).agg(F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).first()[0]
+    used = rows.select("batch_id").unionByName(commits.select("batch_id"))
+    next_batch = used.agg(F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).first()[0]
     writer.write_batch(keyed.map_key_value(merged.withColumn("seq", F.lit(0))).drop("seq"), next_batch, run_id=0)
     return keyed.project_values(writer.current())

@@ -62,7 +62,7 @@ def last_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered per-name fold with the service's reducer."""
-    return reduce.fold_by_key(_records(spark, data_dir), reduce.purchase_reducer)
+    return reduce.fold_by_key(_records(spark, data_dir), reduce.purchase_reducer, combine=reduce.purchase_reducer)
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:

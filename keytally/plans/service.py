@@ -40,14 +40,16 @@ def publish_after(spark: SparkSession, requests: DataFrame, log: DataFrame, topi
     T.append(T.as_topic_records(records, TOPIC_PARTITIONS), topic_dir)
 
 
-def run_service(spark: SparkSession, log_folder: str, log_pattern: str | None,
-                requests: DataFrame, runs: DataFrame, work: str) -> DataFrame:
-    """Run the service over what is available and return the served totals."""
+def run_service(spark: SparkSession, log_path: str, requests: DataFrame, runs: DataFrame, work: str) -> DataFrame:
+    """Run the service over what is available and return the served totals.
+
+    ``log_path`` is the landed log's folder, or a pattern that matches its file.
+    """
     mark = src.start_mark(spark, src.mark_path(work), src.first_start_us(runs))
     topic_dir = os.path.join(work, "topic")
-    log = L.read_log(spark, os.path.join(log_folder, log_pattern) if log_pattern else log_folder)
+    log = L.read_log(spark, log_path)
     publish_after(spark, requests, log, topic_dir, os.path.join(work, "refused", uuid.uuid4().hex))
-    landed = src.from_mark(src.log_stream(spark, log_folder, log_pattern), mark).unionByName(
+    landed = src.from_mark(src.log_stream(spark, log_path), mark).unionByName(
         src.log_stream(spark, topic_dir)
     )
     job = live.LiveTotalsJob(folder=work, trace_inputs=True)
@@ -62,4 +64,4 @@ def run_purchase_service(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "run_purchase_service")
     requests = R.read_requests(spark, table_path(data_dir, "purchase_requests"))
     runs = spark.read.parquet(table_path(data_dir, "app_runs"))
-    return run_service(spark, data_dir, "purchase_log.parquet", requests, runs, work)
+    return run_service(spark, src.stored_table(data_dir, "purchase_log"), requests, runs, work)

@@ -22,13 +22,10 @@ from keytally.streaming import live
 from keytally.streaming import source as src
 from keytally.streaming.table import StoreWriter
 
-LOG_FILE = "purchase_log.parquet"
-REQUESTS_FILE = "purchase_requests.parquet"
-
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic table as a stream from its earliest record."""
-    return src.log_stream(spark, data_dir, LOG_FILE)
+    return src.log_stream(spark, src.stored_table(data_dir, "purchase_log"))
 
 
 def _first_start_us(spark: SparkSession, data_dir: str) -> int:
@@ -120,7 +117,7 @@ def rebuild_group_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request batches streamed into the topic; returns the appended records."""
     work = new_work_dir(spark, "stream_ingest_requests")
-    requests = src.request_stream(spark, data_dir, REQUESTS_FILE)
+    requests = src.request_stream(spark, src.stored_table(data_dir, "purchase_requests"))
     for query in ingest.start_ingest(spark, requests, work):
         _drain(query)
     return spark.read.parquet(os.path.join(work, "published"))

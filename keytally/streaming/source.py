@@ -20,19 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.schema import LOG_STRUCT, REQUEST_STRUCT
-from keytally.session import read_parquet_if_present
+from keytally.session import read_parquet_if_present, table_path
 
 
-def log_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-               files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic records in ``folder`` (optionally only files matching
-    ``pattern``) as a stream, read from the earliest file."""
+def stored_table(data_dir: str, name: str) -> str:
+    """A path pattern that matches table ``name`` alone, be it a file or a folder.
+
+    A file stream reads a folder by its path, but a single file only by a pattern.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed topic records at ``path`` as a stream, read from the earliest file."""
     reader = spark.readStream.schema(LOG_STRUCT)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
@@ -55,12 +60,9 @@ def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
     )
 
 
-def request_stream(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """Request batches in ``folder`` as a stream."""
-    reader = spark.readStream.schema(REQUEST_STRUCT)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def request_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Request batches at ``path`` as a stream."""
+    return spark.readStream.schema(REQUEST_STRUCT).parquet(path)
 
 
 def start_mark(spark: SparkSession, path: str, first_start_us: int | None = None) -> int:

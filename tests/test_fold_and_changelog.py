@@ -29,19 +29,19 @@ def test_fold_matches_reduce_with_hot_key(spark):
     want = spark_rows(reduce.reduce_purchases(df))
     assert not mismatches(spark_rows(reduce.fold_by_key(df)), want)
     # small buckets: the hot name is folded in many pieces on many tasks
-    assert not mismatches(spark_rows(reduce.fold_by_key(df, bucket_size=7)), want)
+    assert not mismatches(spark_rows(reduce.fold_by_key(df, combine=reduce.purchase_reducer, bucket_size=7)), want)
     # one bucket per group as well: three levels of partials
     original = reduce.FOLD_BUCKETS_PER_GROUP
     reduce.FOLD_BUCKETS_PER_GROUP = 3
     try:
-        assert not mismatches(spark_rows(reduce.fold_by_key(df, bucket_size=5)), want)
+        assert not mismatches(spark_rows(reduce.fold_by_key(df, combine=reduce.purchase_reducer, bucket_size=5)), want)
     finally:
         reduce.FOLD_BUCKETS_PER_GROUP = original
 
 
 def test_fold_without_associativity(spark):
     df = records(spark, 500)
-    folded = reduce.fold_by_key(df, associative=False)
+    folded = reduce.fold_by_key(df)
     assert not mismatches(spark_rows(folded), spark_rows(reduce.reduce_purchases(df)))
 
 
@@ -71,3 +71,15 @@ def test_merge_increment_equals_reduce_over_everything(spark):
     early, late = df.where("seq < 700"), df.where("seq >= 700")
     merged = reduce.merge_increment(reduce.reduce_purchases(early), late)
     assert not mismatches(spark_rows(merged), spark_rows(reduce.reduce_purchases(df)))
+
+
+def test_any_reducer_is_exact_by_default(spark):
+    """A count kept in ``price`` over many blocks of log positions; its
+    accumulators are no records, so they need a function of their own."""
+    rows = spark.range(3_000).selectExpr(
+        "id * 200 AS seq", "'x' AS id", "'a' AS name", "1.0D AS price", "'RUR' AS currency", "id AS timestamp"
+    )
+    count = lambda acc, nxt: {**acc, "price": acc["price"] + 1}
+    add = lambda acc, nxt: {**acc, "price": acc["price"] + nxt["price"]}
+    assert [r.price for r in reduce.fold_by_key(rows, count).collect()] == [3_000]
+    assert [r.price for r in reduce.fold_by_key(rows, count, combine=add).collect()] == [3_000]

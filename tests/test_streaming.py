@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from keytally.plans import stream_jobs
 from keytally.operators import keyed, reduce
 from keytally.sources import log as L
 from keytally.streaming import live
@@ -150,3 +151,11 @@ def test_streaming_fold_matches_batch_fold_and_running_totals(spark, scratch):
         for r in batch_rows:
             latest[r.name] = tuple(r)
     assert not mismatches(list(latest.values()), spark_rows(reduce.reduce_purchases(batch)))
+
+
+def test_folder_tables_stream_like_files(spark, scratch):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for table in ("purchase_log", "purchase_requests", "app_runs"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (stream_jobs.stream_source, stream_jobs.stream_reduce, stream_jobs.stream_ingest_requests):
+        assert job(spark, scratch).count() == job(spark, small).count() > 0
