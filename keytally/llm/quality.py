@@ -3,6 +3,8 @@
 A text is covered from end to end by overlapping chunks of ``WIDTH`` bytes, one
 every ``STEP`` bytes.  Learned filters over the chunks' embedded bytes are
 max-pooled over the whole text, and the pooled values give one probability.
+Beside its embedding, a byte tells whether the ``RUN`` bytes from it stood up to
+``BACK`` bytes before as well, which lets filters see repeated words and lines.
 
 Defined cases: a null or empty text has no chunk beyond padding and gets the
 score of that; a short text is padded to one chunk.  Without any labelled text
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WIDTH, STEP, FILTERS, CHANNELS = 12, 4, 32, 6
+RUN, BACK = 6, 48
 #: The fitted sample: about so many labelled texts, of at most so many characters.
 SAMPLE_TEXTS, SAMPLE_CHARS = 3_000, 20_000
-EPOCHS, BATCH_TEXTS, RATE = 6, 16, 0.01
+EPOCHS, BATCH_TEXTS, RATE = 6, 16, 0.004
 SLICE_BYTES = 1 << 19
 
 
@@ -42,13 +45,27 @@ def _new(share: float) -> Network:
     draw = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
     odds = np.log(share / (1 - share))
     return Network(
-        draw(0.5, 257, CHANNELS), draw(1 / np.sqrt(WIDTH * CHANNELS / 2), WIDTH * CHANNELS, FILTERS), np.zeros(FILTERS, np.float32),
+        draw(0.5, 257, CHANNELS), draw(1 / np.sqrt(WIDTH * CHANNELS / 2), WIDTH * (CHANNELS + 1), FILTERS), np.zeros(FILTERS, np.float32),
         draw(1 / np.sqrt(FILTERS), FILTERS, FILTERS), np.zeros(FILTERS, np.float32), draw(0.1, FILTERS), np.full(1, odds, np.float32),
     )
 
 
-def _chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Byte codes of all chunks and the first chunk of each text; 256 is padding."""
+def _repeated(codes: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """1 for each byte from which a run stands shortly before in the same text."""
+    runs = np.repeat(np.arange(len(room), dtype=np.uint32) * np.uint32(0x9E3779B1), room)
+    for k in range(RUN):
+        runs[: len(codes) - k] += codes[k:].astype(np.uint32) * np.uint32(pow(0x85EBCA6B, k + 1, 1 << 32))
+    out = np.zeros(len(codes), bool)
+    for back in range(2, BACK + 1):
+        out[back:] |= runs[back:] == runs[:-back]
+    return out.astype(np.float32)
+
+
+def _chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte codes and repeats of all chunks and the first chunk of each text.
+
+    Code 256 is padding.
+    """
     sizes = [len(t) for t in texts]
     counts = np.array([max(1, -(-(n - WIDTH) // STEP) + 1) for n in sizes])
     first = np.r_[0, np.cumsum(counts)[:-1]]
@@ -58,11 +75,13 @@ def _chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for t, n, a in zip(texts, sizes, at, strict=True):
         codes[a : a + n] = np.frombuffer(t, np.uint8)
     starts = np.repeat(at - first * STEP, counts) + np.arange(counts.sum()) * STEP
-    return codes[starts[:, None] + np.arange(WIDTH)], first
+    places = starts[:, None] + np.arange(WIDTH)
+    return codes[places], _repeated(codes, room)[places], first
 
 
-def _pooled(chunks: np.ndarray, first: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
-    values = net.embed[chunks].reshape(len(chunks), -1) @ net.filters
+def _pooled(chunks: np.ndarray, repeats: np.ndarray, first: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
+    values = net.embed[chunks].reshape(len(chunks), -1) @ net.filters[: WIDTH * CHANNELS]
+    values += repeats @ net.filters[WIDTH * CHANNELS :]
     return np.maximum(np.maximum.reduceat(values, first, axis=0) + net.bias, 0), values
 
 
@@ -72,8 +91,8 @@ def _head(pooled: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gradient(texts: list[bytes], labels: np.ndarray, net: Network) -> Network:
-    chunks, first = _chunks(texts)
-    pooled, values = _pooled(chunks, first, net)
+    chunks, repeats, first = _chunks(texts)
+    pooled, values = _pooled(chunks, repeats, first, net)
     score, hidden = _head(pooled, net)
     miss = ((score - labels) / len(labels)).astype(np.float32)
     to_hidden = np.outer(miss, net.out) * (hidden > 0)
@@ -82,13 +101,13 @@ def _gradient(texts: list[bytes], labels: np.ndarray, net: Network) -> Network:
     ends = np.r_[first[1:], len(chunks)]
     best = np.array([a + values[a:b].argmax(0) for a, b in zip(first, ends, strict=True)])
     text, column = np.nonzero(to_pooled)
-    picked = chunks[best[text, column]]
+    picked, again = chunks[best[text, column]], repeats[best[text, column]]
     amount = to_pooled[text, column]
-    inputs = net.embed[picked].reshape(len(picked), -1)
+    inputs = np.concatenate([net.embed[picked].reshape(-1, WIDTH * CHANNELS), again], axis=1)
     filters = np.zeros_like(net.filters).T
     np.add.at(filters, column, inputs * amount[:, None])
     embed = np.zeros_like(net.embed)
-    np.add.at(embed, picked.ravel(), (net.filters.T[column] * amount[:, None]).reshape(-1, CHANNELS))
+    np.add.at(embed, picked.ravel(), (net.filters.T[column, : WIDTH * CHANNELS] * amount[:, None]).reshape(-1, CHANNELS))
     return Network(embed, filters.T, to_pooled.sum(0), pooled.T @ to_hidden, to_hidden.sum(0), hidden.T @ miss, miss.sum(keepdims=True))
 
 
@@ -123,10 +142,13 @@ def score_texts(texts: list[str | None], net: Network) -> np.ndarray:
             held += len(data[end])
             end += 1
         if held > SLICE_BYTES:
-            # A very long text goes through in pieces that overlap by a chunk.
-            step = SLICE_BYTES // STEP * STEP
-            pieces = [data[low][k : k + step + WIDTH - STEP] for k in range(0, max(1, held - WIDTH + STEP), step)]
-            pooled[low] = np.max([_pooled(*_chunks([p]), net)[0][0] for p in pieces], axis=0)
+            # A very long text goes through in pieces, each with the bytes before it.
+            step, best = SLICE_BYTES // STEP * STEP, []
+            for k in range(0, max(1, held - WIDTH + STEP), step):
+                before = min(k, BACK)
+                chunks, repeats, first = _chunks([data[low][k - before : k + step + WIDTH - STEP]])
+                best.append(_pooled(chunks[before // STEP :], repeats[before // STEP :], first, net)[0][0])
+            pooled[low] = np.max(best, axis=0)
         else:
             pooled[low:end] = _pooled(*_chunks(data[low:end]), net)[0]
         low = end
