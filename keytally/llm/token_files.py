@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,6 +40,14 @@ CACHED_WORDS = 800_000
 #: Ids per word and bits per id, by selector from 1.
 PACKINGS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 
+#: Signs that may end a word; tokenizers that a probe finds to cut there get the parts one by one.
+TAIL = ".,;:!?#$%&*"
+#: Byte-level models write these bytes as themselves and the others as the characters from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - _SHOWN))}
+#: Letters before this one have a single normal form.
+_NEXT_LETTER = "\u0250"
+
 _SCHEMA = "part int, segment int, doc_ids array<long>, n_tokens array<long>, words binary, block_offsets binary, escapes binary"
 
 
@@ -46,22 +55,18 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Simple-8b words, block offsets and escaped ids of some unsigned ids."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    at = np.arange(n, dtype=np.int32)
-    end = np.minimum((at // BLOCK_IDS + 1) * BLOCK_IDS, n).astype(np.int32)
-    selector = np.zeros(n, np.uint8)
+    blocks = -(-n // BLOCK_IDS)
+    selector = np.zeros((blocks, BLOCK_IDS), np.uint8)
     for k, (count, bits) in reversed(list(enumerate(PACKINGS, 1))):
-        wide = np.flatnonzero(ids >> np.uint64(bits))
-        if len(wide) == n:
-            break
-        if len(wide):
-            # A run of ids that fit ends before the next wide one.
-            stop = np.full(n, n, np.int32)
-            stop[wide] = wide
-            stop = np.minimum.accumulate(stop[::-1])[::-1]
-            stop = np.minimum(stop, end)
-        else:
-            stop = end
-        selector[stop - at >= count] = k
+        fits = np.zeros(blocks * BLOCK_IDS, bool)
+        fits[:n] = ids < np.uint64(1 << bits)
+        # Whether all of the next ids fit, for twice as many each time.
+        run, held = fits.reshape(blocks, BLOCK_IDS), 1
+        while held < count:
+            more = min(held, count - held)
+            run, held = run[:, :-more] & run[:, more:], held + more
+        np.copyto(selector[:, : run.shape[1]], k, where=run)
+    selector = selector.ravel()
     step = np.array([1, *(c for c, _ in PACKINGS)], np.int32)[selector]
     # Walk through all blocks at once, from word to word.
     here, starts = np.arange(0, n, BLOCK_IDS), []
@@ -114,22 +119,28 @@ class TextEncoder(dict):
         joined = self._ids("one") + self._ids("two's") + self._ids("9,")
         self.by_word = self._ids("one two's\n\t 9, ") == joined
         self.lower = same("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-        self.plain = self.by_word and all(self._ids(w) == self._model_ids(w) for w in ("a", "the", "thing", "qzxv", "abcdefghijklmnopqrstuvwxyz"))
+        words = ("a", "the", "qzxv", "abcdefghijklmnopqrstuvwxyz", "ni\u00f1o\u00df", "\u00e0\u00ed\u0142")
+        self.plain = (
+            self.by_word
+            and all(self._ids(w) == self._model_ids(w.encode()) for w in words)
+            and all(self._ids("the" + t) == self._ids("the") + self._ids(t) for t in (*TAIL, TAIL))
+        )
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _model_ids(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+    def _model_ids(self, word: bytes) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARS))]
 
     def __missing__(self, word: bytes) -> bytes:
-        base = word.rstrip(b".,") if self.plain else b""
-        if base.isalpha() and base.islower():
-            ids = np.array(self._model_ids(base.decode()), np.uint32).tobytes()
+        base = word.rstrip(TAIL.encode()) if self.plain else b""
+        letters = base.decode()
+        if letters.isalpha() and letters.islower() and max(letters) < _NEXT_LETTER:
+            ids = array("I", self._model_ids(base)).tobytes()
             ids += self[word[len(base) :]] if len(base) < len(word) else b""
         else:
-            ids = np.array(self._ids(word.decode()), np.uint32).tobytes()
+            ids = array("I", self._ids(word.decode())).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids

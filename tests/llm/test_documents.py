@@ -216,7 +216,7 @@ def test_packed_ids_round_trip():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_equal_the_tokenizer(spark, odd_rows, name, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    tricky = ["It's 42.5, isn't IT? ", "a\u00a0b\u0085c \u2028d", "<|EndOfText|> <|endoftext|>x", "É e\u0301 İ ß ς Σ", "..., ,. .a", "\x1c\x1fz", "中文 text 🙂"]
+    tricky = ["It's 42.5, isn't IT? ", "a\u00a0b\u0085c \u2028d", "<|EndOfText|> <|endoftext|>x", "É e\u0301 İ ß ς Σ", "..., ,. .a", "\x1c\x1fz", "中文 text 🙂", "niño!! été.&&& straße, ŉa ªb ǆ łódź's don't.* €5?"]
     rows = [*odd_rows[:-1], *((50 + i, t, None, None, None) for i, t in enumerate(tricky))]
     docs = spark.createDataFrame(rows, SCHEMA)
     tokenizer, want, at = Tokenizer.from_file(path), [], 0
