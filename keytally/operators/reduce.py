@@ -104,7 +104,7 @@ def merge_increment(base: DataFrame, records: DataFrame) -> DataFrame:
     ordering that puts the base first, then reduced in one aggregation.
     """
     base_rows = base.select(
-        *PURCHASE_FIELDS, F.struct(F.lit(0).alias("g"), F.lit(None).cast("bigint").alias("s")).alias("_order")
+        *PURCHASE_FIELDS, F.struct(F.lit(0).alias("g"), F.lit(None).cast(records.schema["seq"].dataType).alias("s")).alias("_order")
     )
     new_rows = records.select(
         *PURCHASE_FIELDS, F.struct(F.lit(1).alias("g"), F.col("seq").alias("s")).alias("_order")

@@ -127,10 +127,10 @@ def accept_purchase_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted elements as they would decode from the topic, with an
-    arrival order ``seq`` rising with ``(request_seq, pos)``."""
+    """Accepted elements as they would decode from the topic, with their
+    arrival order ``(request_seq, pos)`` as ``seq``."""
     elements = R.as_published(R.bound_elements(_requests(spark, data_dir)))
-    return elements.select(R.arrival_seq(0).alias("seq"), "id", "name", "price", "currency", "timestamp")
+    return elements.select(F.struct("request_seq", "pos").alias("seq"), "id", "name", "price", "currency", "timestamp")
 
 
 def totals_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.decode_distinct(_parsed_log(spark, data_dir))
 
 
+def _landed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decoded purchase per landed row, for results that copies can't change."""
+    return L.decode(_parsed_log(spark, data_dir))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "app_runs"))
 
@@ -52,12 +57,12 @@ def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, id and currency of its first record."""
-    return reduce.first_by_arrival(_records(spark, data_dir)).select("name", "id", "currency")
+    return reduce.first_by_arrival(_landed_purchases(spark, data_dir)).select("name", "id", "currency")
 
 
 def last_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, timestamp of its last-arrived record."""
-    return reduce.last_by_arrival(_records(spark, data_dir)).select("name", "timestamp")
+    return reduce.last_by_arrival(_landed_purchases(spark, data_dir)).select("name", "timestamp")
 
 
 def fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

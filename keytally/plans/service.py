@@ -1,16 +1,16 @@
 """The whole purchase service as one job: ingest, live totals, serving.
 
-1. Accepted request batches are published to the service's file topic,
-   numbered after every record already in the landed log; refused batches
+1. Request batches stream in.  Accepted ones are published to the service's
+   file topic, numbered after every record of the landed log; refused batches
    go to a report and publish nothing.
 2. The live totals job streams the landed log (from the saved first-start
    mark) together with the service's own topic, traces inputs and table
    updates, and keeps the store (committed batches only).
 3. The current totals are served from the store, also as JSON Lines.
 
-Re-running with the same work folder resumes the stream: the start mark and
-the stream checkpoints are reused, so totals are never reset.  Publishing the
-same requests again appends them again, as a re-sent batch would.
+Re-running with the same work folder resumes every stream from its checkpoint
+and reuses the start mark: each request is published once, each record counts
+once, and totals are never reset.
 """
 
 from __future__ import annotations
@@ -21,47 +21,40 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.operators import keyed
-from keytally.plans.ingest_jobs import TOPIC_PARTITIONS, topic_records
 from keytally.session import new_work_dir, table_path
 from keytally.sources import jsonl
-from keytally.sources import log as L
-from keytally.sources import requests as R
-from keytally.sources import topic as T
-from keytally.streaming import live
+from keytally.streaming import ingest, live
 from keytally.streaming import source as src
 
 
-def publish_after(spark: SparkSession, requests: DataFrame, log: DataFrame, topic_dir: str,
-                  refused_dir: str) -> None:
-    """Publish accepted elements to ``topic_dir`` with seqs above every seq in ``log``."""
-    base = T.max_seq(log).first()["max_seq"] + 1
-    R.refused(requests).write.mode("errorifexists").parquet(refused_dir)
-    records = topic_records(R.bound_elements(requests), base)
-    T.append(T.as_topic_records(records, TOPIC_PARTITIONS), topic_dir)
+# Published requests are numbered from here.  The landed log's positions stay
+# below, so the two topics never share one, however much the log grows.
+REQUESTS_FROM_SEQ = 1 << 61
 
 
-def run_service(spark: SparkSession, log_path: str, requests: DataFrame, runs: DataFrame, work: str) -> DataFrame:
+def run_service(spark: SparkSession, log_path: str, requests_path: str, runs: DataFrame, work: str) -> DataFrame:
     """Run the service over what is available and return the served totals.
 
-    ``log_path`` is the landed log's folder, or a pattern that matches its file.
+    ``log_path`` and ``requests_path`` are the tables' folders, or patterns that
+    match their files.
     """
     mark = src.start_mark(spark, src.mark_path(work), src.first_start_us(runs))
-    topic_dir = os.path.join(work, "topic")
-    log = L.read_log(spark, log_path)
-    publish_after(spark, requests, log, topic_dir, os.path.join(work, "refused", uuid.uuid4().hex))
+    requests = src.request_stream(spark, requests_path)
+    for query in ingest.start_ingest(spark, requests, work, base_seq=REQUESTS_FROM_SEQ):
+        query.awaitTermination()
     landed = src.from_mark(src.log_stream(spark, log_path), mark).unionByName(
-        src.log_stream(spark, topic_dir)
+        src.log_stream(spark, os.path.join(work, "topic"))
     )
     job = live.LiveTotalsJob(folder=work, trace_inputs=True)
     job.run_available(spark, landed)
     totals = keyed.project_values(job.store(spark).current())
-    jsonl.write_json_lines(jsonl.with_json(totals), os.path.join(work, "served"))
+    jsonl.write_json_lines(jsonl.with_json(totals), os.path.join(work, "served", uuid.uuid4().hex))
     return totals
 
 
 def run_purchase_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service over the landed log, the archived requests and the run log."""
     work = new_work_dir(spark, "run_purchase_service")
-    requests = R.read_requests(spark, table_path(data_dir, "purchase_requests"))
     runs = spark.read.parquet(table_path(data_dir, "app_runs"))
-    return run_service(spark, src.stored_table(data_dir, "purchase_log"), requests, runs, work)
+    log, requests = (src.stored_table(data_dir, t) for t in ("purchase_log", "purchase_requests"))
+    return run_service(spark, log, requests, runs, work)

@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytally.operators import audit, keyed, reduce
-from keytally.session import new_work_dir, read_parquet_if_present, table_path
+from keytally.session import new_work_dir, read_parquet_if_present, spread_narrow_scan, table_path
 from keytally.sources import jsonl
 from keytally.sources import log as L
 from keytally.sources import store as S
@@ -110,12 +111,28 @@ def state_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.state_growth(_rows(spark, data_dir), _commits(spark, data_dir))
 
 
+def merge_log(spark: SparkSession, entries: DataFrame, covers: int, log: DataFrame, path: str,
+              after: int = -1) -> DataFrame:
+    """Fold the log's records after position ``after`` into stored ``entries``.
+
+    ``covers`` is the store's last batch in the entries.  The merged entries are
+    written to ``path`` as a base snapshot, with the log position they reach
+    (:func:`~keytally.sources.store.folded_log_seq`), from which the next merge
+    goes on.  Returns them read back.
+    """
+    last = log.agg(F.greatest(F.max("seq"), F.lit(after))).first()[0]
+    new = spread_narrow_scan(log.where(F.col("seq").between(after + 1, last)))
+    merged = reduce.merge_increment(keyed.project_values(entries), L.decode_distinct(new))
+    batch = F.lit(covers).cast("bigint").alias("batch_id")
+    S.write_snapshot(merged.select(F.col("name").alias("key"), keyed.purchase_value().alias("value"), batch), path, last)
+    return S.read_snapshot(spark, path)[0]
+
+
 def merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the topic's records into the stored totals; write the merged
     totals as the new base snapshot and return them read back."""
-    base = keyed.project_values(scan_table(spark, data_dir))
-    records = L.decode_distinct(L.read_log_for_decoding(spark, table_path(data_dir, "purchase_log")))
-    merged = reduce.merge_increment(base, records)
+    committed = S.commit_times(_commits(spark, data_dir))
+    covers = committed.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    log = L.read_log(spark, table_path(data_dir, "purchase_log"))
     path = new_work_dir(spark, "merge_increment")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return keyed.project_values(merge_log(spark, scan_table(spark, data_dir), covers, log, path))

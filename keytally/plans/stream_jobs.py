@@ -10,6 +10,7 @@ folder.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from keytally.session import new_work_dir, table_path
 from keytally.streaming import ingest
 from keytally.streaming import live
 from keytally.streaming import source as src
-from keytally.streaming.table import StoreWriter
+from keytally.streaming.table import named_table, named_table_folder
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +105,11 @@ def rebuild_store(spark: SparkSession, landed: DataFrame, mark_file: str, folder
 
 
 def rebuild_group_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live job, then rebuild its table into a new location with new
-    state from the same start mark; return the rebuilt table."""
-    original = _run_totals(spark, data_dir, "group_purchases_live", from_first_start=True, trace=False)
-    rebuilt = rebuild_store(
-        spark, _landed(spark, data_dir), src.mark_path(original.folder),
-        new_work_dir(spark, "rebuild_group_store"),
-    )
+    """Rebuild the live job's table into a new location with new state, from
+    the mark that the job saved on its first start; return the rebuilt table."""
+    work = new_work_dir(spark, "rebuild_group_store")
+    src.start_mark(spark, src.mark_path(work), _first_start_us(spark, data_dir))
+    rebuilt = rebuild_store(spark, _landed(spark, data_dir), src.mark_path(work), os.path.join(work, "rebuilt"))
     return keyed.project_values(rebuilt.store(spark).current())
 
 
@@ -128,17 +127,18 @@ def run_dataflow(spark: SparkSession, landed: DataFrame,
                  output_mode: str = "update", trigger: dict | None = None):
     """Run a caller's dataflow from a landed-topic stream to a named table.
 
-    ``dataflow`` maps the decoded record stream to the table's rows.  The
-    table is a :class:`~keytally.streaming.table.StoreWriter` store keyed by
-    the dataflow's ``key`` column when it has one, else by ``name``.
-    Returns the started query: ``stop()`` it, or wait with
-    ``awaitTermination()``.
+    ``dataflow`` maps the decoded record stream to the table's rows, which may
+    have any columns.  The table is keyed by the dataflow's ``key`` column when
+    it has one, else by ``name``.  Readers get it by its name ``table`` from
+    :func:`~keytally.streaming.table.named_table`; another run under that name
+    goes on where the last one stopped.  Returns the started query: ``stop()``
+    it, or wait with ``awaitTermination()``.
     """
     live.use_rocksdb_state(spark)
     rows = dataflow(live.decoded_stream(landed))
     key = "key" if "key" in rows.columns else "name"
     value_columns = [c for c in rows.columns if c != "key"]
-    writer = StoreWriter(spark, os.path.join(table, "table"))
+    writer = named_table(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         entries = batch.select(F.col(key).alias("key"), F.struct(*value_columns).alias("value"))
@@ -146,7 +146,7 @@ def run_dataflow(spark: SparkSession, landed: DataFrame,
 
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", os.path.join(table, "checkpoint"))
+        .option("checkpointLocation", os.path.join(named_table_folder(spark, table), "checkpoint"))
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -155,7 +155,7 @@ def run_dataflow(spark: SparkSession, landed: DataFrame,
 
 def run_purchase_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase reducer run as a caller-supplied dataflow; returns its table."""
-    table = new_work_dir(spark, "run_dataflow")
+    table = f"purchase_totals_{uuid.uuid4().hex}"
     query = run_dataflow(spark, _landed(spark, data_dir), live.totals_stream, table)
     query.awaitTermination()
-    return keyed.project_values(StoreWriter(spark, os.path.join(table, "table")).current())
+    return keyed.project_values(named_table(spark, table).current())

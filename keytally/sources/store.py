@@ -35,8 +35,8 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """Store rows from Parquet, ``batch_id`` as BIGINT."""
     return spark.read.parquet(path).select(
         F.col("batch_id").cast("bigint").alias("batch_id"),
-        F.col("key"),
-        F.col("value").cast(PURCHASE_STRUCT).alias("value"),
+        "key",
+        "value",
     )
 
 
@@ -123,18 +123,19 @@ def empty_entries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "key STRING, value " + PURCHASE_STRUCT.simpleString() + ", batch_id BIGINT")
 
 
-def write_snapshot(entries: DataFrame, path: str) -> int | None:
+def write_snapshot(entries: DataFrame, path: str, log_seq: int | None = None) -> int | None:
     """Write ``entries`` as a base snapshot and return the batch it covers.
 
     The snapshot is ``path/entries`` (Parquet) plus ``path/covers`` holding
     the highest batch_id it includes, written last so that a reader never
-    sees entries without their mark.
+    sees entries without their mark.  ``log_seq`` is kept there too: the log
+    position up to which records were folded into the entries, if any were.
     """
     entries = entries.select(*ENTRY_COLUMNS)
     entries.write.mode("errorifexists").parquet(f"{path}/entries")
     spark = entries.sparkSession
     stored = spark.read.parquet(f"{path}/entries")
-    covers = stored.agg(F.max("batch_id").alias("covers_batch_id"))
+    covers = stored.agg(F.max("batch_id").alias("covers_batch_id"), F.lit(log_seq).cast("bigint").alias("log_seq"))
     covers.coalesce(1).write.mode("errorifexists").parquet(f"{path}/covers")
     row = spark.read.parquet(f"{path}/covers").first()
     return None if row is None else row["covers_batch_id"]
@@ -143,7 +144,10 @@ def write_snapshot(entries: DataFrame, path: str) -> int | None:
 def read_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, int | None]:
     """A base snapshot written by :func:`write_snapshot` and the batch it covers."""
     covers = spark.read.parquet(f"{path}/covers").first()
-    entries = spark.read.parquet(f"{path}/entries").select(
-        F.col("key"), F.col("value").cast(PURCHASE_STRUCT).alias("value"), F.col("batch_id")
-    )
+    entries = spark.read.parquet(f"{path}/entries").select(*ENTRY_COLUMNS)
     return entries, (None if covers is None else covers["covers_batch_id"])
+
+
+def folded_log_seq(spark: SparkSession, path: str) -> int | None:
+    """The log position up to which a base snapshot holds the log's records."""
+    return spark.read.parquet(f"{path}/covers").first()["log_seq"]

@@ -23,6 +23,10 @@ from keytally.schema import LOG_STRUCT, REQUEST_STRUCT
 from keytally.session import read_parquet_if_present, table_path
 
 
+# Most input of one micro-batch, so that a long backlog comes in several.
+TRIGGER_BYTES = 64 << 30
+
+
 def stored_table(data_dir: str, name: str) -> str:
     """A path pattern that matches table ``name`` alone, be it a file or a folder.
 
@@ -34,10 +38,8 @@ def stored_table(data_dir: str, name: str) -> str:
 
 def log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed topic records at ``path`` as a stream, read from the earliest file."""
-    reader = spark.readStream.schema(LOG_STRUCT)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(path)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", TRIGGER_BYTES)
+    return spark.readStream.schema(LOG_STRUCT).option(*limit).parquet(path)
 
 
 def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
@@ -62,7 +64,7 @@ def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
 
 def request_stream(spark: SparkSession, path: str) -> DataFrame:
     """Request batches at ``path`` as a stream."""
-    return spark.readStream.schema(REQUEST_STRUCT).parquet(path)
+    return spark.readStream.schema(REQUEST_STRUCT).option("maxBytesPerTrigger", TRIGGER_BYTES).parquet(path)
 
 
 def start_mark(spark: SparkSession, path: str, first_start_us: int | None = None) -> int:

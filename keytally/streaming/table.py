@@ -1,4 +1,4 @@
-"""A queryable totals table written once per micro-batch.
+"""A queryable table of keyed values, written once per micro-batch.
 
 Layout under the table folder, the same two tables the readers in
 :mod:`keytally.sources.store` take:
@@ -23,15 +23,14 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keytally.schema import COMMIT_STRUCT, PURCHASE_STRUCT
-from keytally.session import read_parquet_if_present
+from keytally.schema import COMMIT_STRUCT
+from keytally.session import read_parquet_if_present, work_root
 from keytally.sources import store as S
 
 
 class StoreWriter:
-    """Writes and reads one versioned totals table."""
+    """Writes and reads one versioned table; its values may have any fields."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -43,7 +42,7 @@ class StoreWriter:
         """Write the ``(key, value)`` entries of one batch, then commit it."""
         started = dt.datetime.now(dt.timezone.utc)
         (
-            entries.select("key", F.col("value").cast(PURCHASE_STRUCT).alias("value"))
+            entries.select("key", "value")
             .write.mode("append")
             .parquet(os.path.join(self.rows_path, f"batch_id={batch_id}"))
         )
@@ -62,3 +61,13 @@ class StoreWriter:
         if read_parquet_if_present(self.spark, self.commits_path) is None:
             return S.empty_entries(self.spark)
         return S.current_versions(self.rows(), self.commits())
+
+
+def named_table_folder(spark: SparkSession, name: str) -> str:
+    """Where the table ``name`` and its stream's checkpoint lie, for its writer and every reader."""
+    return os.path.join(work_root(spark), "keytally", "tables", name)
+
+
+def named_table(spark: SparkSession, name: str) -> StoreWriter:
+    """The table that a dataflow keeps under ``name``."""
+    return StoreWriter(spark, os.path.join(named_table_folder(spark, name), "table"))

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
-from keytally.plans import stream_jobs
+from keytally.plans import service, store_jobs, stream_jobs
 from keytally.operators import keyed, reduce
 from keytally.sources import log as L
+from keytally.sources import store as S
 from keytally.streaming import live
 from keytally.streaming import source as src
-from keytally.streaming.table import StoreWriter
+from keytally.streaming.table import StoreWriter, named_table
 
-from builders import T0, log_rows, purchase
+from builders import T0, log_rows, purchase, request_rows
 from compare import mismatches, spark_rows
 
 
@@ -100,8 +103,6 @@ def test_stream_ingest_appends_each_request_once_across_restarts(spark, scratch)
     from keytally.sources import requests as R
     from keytally.streaming import ingest
 
-    from builders import request_rows
-
     folder = os.path.join(scratch, "requests")
     # made-up request bodies, one of them broken
     bodies = ['[{"id":1,"name":"a","price":2}]', '[{"name":"b"},{"name":"c","currency":null}]', "[{bad"]
@@ -159,3 +160,47 @@ def test_folder_tables_stream_like_files(spark, scratch):
         spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
     for job in (stream_jobs.stream_source, stream_jobs.stream_reduce, stream_jobs.stream_ingest_requests):
         assert job(spark, scratch).count() == job(spark, small).count() > 0
+
+
+def test_service_goes_on_after_a_restart(spark, scratch):
+    log, requests = os.path.join(scratch, "log"), os.path.join(scratch, "requests")
+    runs = spark.createDataFrame([(T0 + dt.timedelta(seconds=2),)], "started_at timestamp")
+    # made-up request bodies, one of them broken
+    bodies = ['[{"id":1,"name":"a","price":2},{"name":"new"}]', "[{bad", '[{"id":7,"name":"b","price":3,"timestamp":5}]']
+    parts, work = batches(), os.path.join(scratch, "work")
+    for k in range(2):
+        land(spark, log, parts[k], 6 * k)
+        request_rows(spark, bodies[2 * k : 2 * k + 2]).withColumn("request_seq", F.col("request_seq") + 2 * k).write.mode("append").parquet(requests)
+        resumed = spark_rows(service.run_service(spark, log, requests, runs, work))
+    once = spark_rows(service.run_service(spark, log, requests, runs, os.path.join(scratch, "once")))
+    assert len(once) == 6
+    # absent payload timestamps take the request's receipt time, the same in both runs
+    assert not mismatches(resumed, once)
+
+
+def test_dataflow_keeps_any_columns_under_its_name(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    land(spark, topic, [purchase("1", n, 2.5, "RUR", 1) for n in ("a", "b", "a")], 0)
+
+    def counts(records):
+        return records.groupBy("name").agg(F.count("*").alias("records"), F.sum("price").alias("price"))
+
+    table = f"counts_{uuid.uuid4().hex}"
+    for seq in (3, 4):
+        stream_jobs.run_dataflow(spark, src.log_stream(spark, topic), counts, table).awaitTermination()
+        land(spark, topic, [purchase("1", "b", 1.0, "RUR", 1)], seq)
+    stored = named_table(spark, table).current().select("key", "value.*")
+    assert sorted(map(tuple, stored.collect())) == [("a", "a", 2, 5.0), ("b", "b", 2, 3.5)]
+
+
+def test_a_later_merge_adds_only_new_records(spark, scratch):
+    log, parts = os.path.join(scratch, "log"), batches()
+    entries, covers, after = S.empty_entries(spark), 4, -1
+    for k in range(3):
+        land(spark, log, parts[k] + parts[k][:1], 7 * k)
+        path = os.path.join(scratch, f"base{k}")
+        store_jobs.merge_log(spark, entries, covers, spark.read.parquet(log), path, after)
+        (entries, covers), after = S.read_snapshot(spark, path), S.folded_log_seq(spark, path)
+    assert (covers, after) == (4, 20)
+    want = reduce.reduce_purchases(L.decode_distinct(spark.read.parquet(log)))
+    assert not mismatches(spark_rows(keyed.project_values(entries)), spark_rows(want))
