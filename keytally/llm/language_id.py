@@ -159,7 +159,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     )
     counts = labelled.groupBy("lang").count().withColumnRenamed("lang", "name")
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    rows = labelled.join(counts, F.col("lang") == F.col("name")).where(place * F.col("count") < SAMPLE_TEXTS).select("lang", "text").collect()
+    # One row for each language, of which the model holds a column anyway.
+    rows = labelled.join(F.broadcast(counts), F.col("lang") == F.col("name")).where(place * F.col("count") < SAMPLE_TEXTS).select("lang", "text").collect()
     samples: dict[str, list[str]] = {}
     for lang, text in sorted(rows):
         samples.setdefault(lang, []).append(text)
