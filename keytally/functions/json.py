@@ -40,20 +40,17 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Closes the array that a value is wrapped in for parsing; no producer sends it.
 END_FIELD = "_end_of_value"
 
-# An id written as a number with a fraction or exponent, which the parser
-# would rewrite (1.50 becomes 1.5).
-REWRITTEN_NUMBER = r"^-?[0-9.]+(E-?[0-9]+)?$"
-ID_AS_NUMBER = r'"id"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+# An id given as a number with a fraction or exponent, which the parser would
+# rewrite (1.50 becomes 1.5).  A quote inside a JSON string is escaped, so this
+# matches keys only.
+REWRITTEN_ID = (
+    r'(?<!\\)("id"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])'
+)
 
 
-def _given_id(json_text: Column, parsed: Column) -> Column:
-    """The id as sent: a number keeps its digits, also after a point."""
-    same = F.filter(
-        F.regexp_extract_all(json_text, F.lit(ID_AS_NUMBER), F.lit(1)),
-        lambda n: n.try_cast("double") == parsed.try_cast("double"),
-    )
-    rewritten = parsed.contains(".") & parsed.rlike(REWRITTEN_NUMBER)
-    return F.when(rewritten, F.coalesce(F.get(same, F.size(same) - 1), parsed)).otherwise(parsed)
+def keep_id_digits(json_text: Column) -> Column:
+    """The JSON with such ids quoted, so that they are read as they were sent."""
+    return F.regexp_replace(json_text, REWRITTEN_ID, '$1"$2"')
 
 
 def parse_fields(json_text: Column) -> Column:
@@ -65,15 +62,14 @@ def parse_fields(json_text: Column) -> Column:
     value is parsed as the first of two elements, of which the second closes it.
     """
     element = f"ARRAY<STRUCT<{FIELDS_AS_TEXT}, `{END_FIELD}` STRING>>"
-    closed = F.concat(F.lit("["), json_text, F.lit(f',{{"{END_FIELD}":"x"}}]'))
+    closed = F.concat(F.lit("["), keep_id_digits(json_text), F.lit(f',{{"{END_FIELD}":"x"}}]'))
 
     def fields(parsed: Column) -> Column:
         value = F.get(parsed, 0)
         whole = (F.size(parsed) == 2) & value.isNotNull() & F.get(parsed, 1)[END_FIELD].isNotNull()
         ok = F.coalesce(whole, F.lit(False))
-        given = {name: value[name] for name in PURCHASE_FIELDS} | {"id": _given_id(json_text, value["id"])}
         return F.struct(
-            *[F.when(ok, column).alias(name) for name, column in given.items()],
+            *[F.when(ok, value[name]).alias(name) for name in PURCHASE_FIELDS],
             F.when(~ok, json_text).alias(NOT_OBJECT_FIELD),
         )
 

@@ -40,8 +40,8 @@ BAD_FIELD = "bad_field"
 
 ELEMENTS_AS_TEXT = "ARRAY<STRING>"
 
-# Positions within one request are packed into the low bits of a published
-# seq; a request may hold up to this many elements.
+# Streams, which can't count earlier elements, pack positions within one request
+# into the low bits of a published seq; there a request may hold up to this many.
 POSITION_BITS = 20
 
 
@@ -53,7 +53,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def _element_texts(body: Column) -> Column:
     """Element texts of a JSON array body; null unless the body is an array."""
-    return F.from_json(body, ELEMENTS_AS_TEXT, J.STRICT_OPTIONS)
+    return F.from_json(J.keep_id_digits(body), ELEMENTS_AS_TEXT, J.STRICT_OPTIONS)
 
 
 def _is_json(body: Column) -> Column:
@@ -173,6 +173,11 @@ def as_published(elements: DataFrame) -> DataFrame:
     return elements.withColumn("currency", F.coalesce(F.col("currency"), F.lit(DEFAULT_CURRENCY)))
 
 
+def record_json() -> Column:
+    """A bound element as the JSON value of its topic record, null fields left out."""
+    return J.purchase_json(*map(F.col, PURCHASE_FIELDS), keep_nulls=False)
+
+
 def arrival_seq(base: Column | int = 0) -> Column:
     """A seq that is unique and rises with ``(request_seq, pos)``.
 

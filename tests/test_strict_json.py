@@ -42,3 +42,11 @@ def test_bodies_are_refused_for_the_right_reason(spark):
     rows = [(i, None, b) for i, b in enumerate([*bodies, *accepted])]
     got = requests.refused(spark.createDataFrame(rows, REQUEST_STRUCT)).collect()
     assert {r.request_seq: r.reason for r in got} == dict(enumerate(bodies.values()))
+
+
+def test_ids_in_requests_keep_their_digits(spark):
+    ids = ["1.50", "1E5", "12345678901234567890.10", "12345678901234567890", "-0.0", "7"]
+    body = ",".join([*(f'{{"id":{i}}}' for i in ids), '{"name":"\\"id\\": 1.50,","id" : 2.0 }'])
+    got = requests.bound_elements(spark.createDataFrame([(1, None, f"[{body}]")], REQUEST_STRUCT)).orderBy("pos").collect()
+    assert [r.id for r in got] == [*ids, "2.0"]
+    assert got[-1].name == '"id": 1.50,'
