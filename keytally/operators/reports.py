@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -80,11 +81,22 @@ def backward_timestamps(records: DataFrame) -> DataFrame:
     )
 
 
+def currency_split(records: DataFrame) -> DataFrame:
+    """Summed price and records per name and currency; a null currency is one of its own."""
+    return named(records).groupBy("name", "currency").agg(
+        F.sum("price").alias("price"), F.count(F.lit(1)).alias("records")
+    )
+
+
+#: The characters with the Unicode property White_Space.
+WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+
+
 def _loose_name(names: pd.Series) -> pd.Series:
-    """Unicode NFC, lower case, whitespace (no-break spaces included) trimmed
+    """Unicode NFC, lower case, white space (no-break spaces included) trimmed
     and collapsed to single spaces."""
     return names.map(
-        lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).lower().split())
+        lambda s: None if s is None else re.sub(WHITE_SPACE, " ", unicodedata.normalize("NFC", s).lower()).strip(" ")
     )
 
 
@@ -112,6 +124,22 @@ def name_variants(records: DataFrame) -> DataFrame:
     )
 
 
+def variant_totals(records: DataFrame) -> DataFrame:
+    """One total per set of name variants, named as its first record.
+
+    Records are reduced per exact name before the names are compared.
+    """
+    first = F.struct("seq", "id", "name", "currency")
+    per_name = named(records).groupBy("name").agg(
+        F.min(first).alias("first"), F.sum("price").alias("price"), F.max(F.struct("seq", "timestamp")).alias("last")
+    )
+    return (
+        per_name.groupBy(loose_name(F.col("name")).alias("loose_name"))
+        .agg(F.min("first").alias("first"), F.sum("price").alias("price"), F.max("last").alias("last"))
+        .select("first.id", "first.name", "price", "first.currency", "last.timestamp")
+    )
+
+
 # Kinds of payload timestamp, judged against the record's publication time.
 CLOCK_KINDS = ("zero", "seconds", "future", "late_week", "late_hour", "on_time")
 HOUR_MS = 3_600_000

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.json import purchase_json
 from keytally.operators import audit, keyed, reduce
-from keytally.session import new_work_dir, table_path
+from keytally.session import materialize, new_work_dir, table_path
 from keytally.sources import jsonl
+from keytally.sources import log as L
 from keytally.sources import requests as R
 from keytally.sources import store as S
 from keytally.sources import topic as T
@@ -19,6 +18,7 @@ from keytally.streaming.table import StoreWriter
 
 # Partitions of the file topic that ingest publishes to.
 TOPIC_PARTITIONS = 2
+PUBLISHED = ("request_seq", "pos", "seq", "key", "value")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,66 +64,77 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_accepted_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted purchases as JSON documents, also written as JSON Lines."""
-    out = jsonl.with_json(ingest_batches(spark, data_dir), "request_seq", "pos")
+    out = materialize(jsonl.with_json(ingest_batches(spark, data_dir), "request_seq", "pos"), "export_accepted_json")
     jsonl.write_json_lines(out, new_work_dir(spark, "export_accepted_json"))
     return out
 
 
-def topic_records(elements: DataFrame, base_seq=0) -> DataFrame:
-    """Bound elements as topic records: null key, JSON value without nulls."""
-    return elements.select(
-        "request_seq",
-        "pos",
-        R.arrival_seq(base_seq).alias("seq"),
-        F.lit(None).cast("string").alias("key"),
-        purchase_json(
-            F.col("id"), F.col("name"), F.col("price"), F.col("currency"), F.col("timestamp"),
-            keep_nulls=False,
-        ).alias("value"),
-    )
-
+def publish(spark: SparkSession, elements: DataFrame, topic_dir: str,
+            ends: dict[int, tuple[int, int]] | None = None, key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Append every accepted element to the file topic in ``topic_dir``.
 
-def publish(spark: SparkSession, requests: DataFrame, topic_dir: str,
-            partitions: int = TOPIC_PARTITIONS) -> tuple[DataFrame, DataFrame]:
-    """Append every accepted element to the file topic.
-
-    Returns the appended ``(request_seq, pos, seq, key, value)`` records and
-    the delivery report of this append (per partition: records, first and
-    last offset), both read back from what was written.  A failed write
-    fails the run.
+    The records go behind ``ends``, the last positions of the topic so far, under
+    ``key`` (null unless given), a column of the request.  Returns them as read
+    back from the topic, with ``request_seq`` and ``pos``, and their delivery
+    report (per partition: records, first and last offset).  A failed write fails
+    the run.
     """
-    records = topic_records(R.bound_elements(requests))
-    # the numbered records are stored once, so the topic append and the
-    # report read exactly what was numbered
-    numbered = os.path.join(topic_dir.rstrip("/") + "_numbered", uuid.uuid4().hex)
-    records.write.mode("errorifexists").parquet(numbered)
-    written = spark.read.parquet(numbered)
-    T.append(T.as_topic_records(written, partitions), topic_dir)
-    landed = spark.read.parquet(topic_dir).join(written.select("seq"), "seq", "left_semi")
-    return written, audit.delivery_report(landed)
+    key = F.lit(None) if key is None else key
+    records = materialize(elements.select("request_seq", "pos", key.cast("string").alias("key"), R.record_json().alias("value")), "publish")
+    ends = ends or T.new_topic(TOPIC_PARTITIONS)
+    T.number(records, ends).write.mode("append").parquet(topic_dir)
+    topic = spark.read.schema(T.NUMBERED_STRUCT).parquet(topic_dir)
+    written = topic.where(F.col("seq") > max(seq for _, seq in ends.values()))
+    return written, audit.delivery_report(written)
 
 
 def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted purchases to a new file topic; return what was appended."""
     work = new_work_dir(spark, "publish_records")
-    written, report = publish(spark, _requests(spark, data_dir), os.path.join(work, "topic"))
+    written, report = publish(spark, ingest_batches(spark, data_dir), os.path.join(work, "topic"))
     report.write.mode("errorifexists").parquet(os.path.join(work, "delivery"))
-    return written
+    return written.select(*PUBLISHED)
 
 
 def accept_purchase_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ingest job: refuse bad batches (with a report), publish the
     accepted purchases, report offsets and write them as JSON Lines."""
-    requests = _requests(spark, data_dir)
     work = new_work_dir(spark, "accept_purchase_batches")
-    R.refused(requests).write.mode("errorifexists").parquet(os.path.join(work, "refused"))
-    written, report = publish(spark, requests, os.path.join(work, "topic"))
+    R.refused(_requests(spark, data_dir)).write.mode("errorifexists").parquet(os.path.join(work, "refused"))
+    elements = materialize(ingest_batches(spark, data_dir), "accept_purchase_batches")
+    written, report = publish(spark, elements, os.path.join(work, "topic"))
     report.write.mode("errorifexists").parquet(os.path.join(work, "delivery"))
-    jsonl.write_json_lines(
-        jsonl.with_json(R.bound_elements(requests), "request_seq", "pos"),
-        os.path.join(work, "accepted_json"),
+    jsonl.write_json_lines(jsonl.with_json(elements, "request_seq", "pos"), os.path.join(work, "accepted_json"))
+    return written.select(*PUBLISHED)
+
+
+def append_keyed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish accepted purchases behind the landed log, keyed by their request,
+    and return them as they decode from the topic.
+
+    The landed files stay as they are; the new ones lie in a folder of their own.
+    """
+    ends = T.topic_ends(L.read_log(spark, table_path(data_dir, "purchase_log")))
+    work = new_work_dir(spark, "append_keyed_requests")
+    written, report = publish(
+        spark, ingest_batches(spark, data_dir), os.path.join(work, "topic"), ends or None, key=F.col("request_seq")
+    )
+    report.write.mode("errorifexists").parquet(os.path.join(work, "delivery"))
+    return L.decode(written, carry=("request_seq", "pos", "key")).select(
+        "request_seq", "pos", "seq", "partition", "offset", "key", "id", "name", "price", "currency", "timestamp"
+    )
+
+
+def resent_batch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name, what batches that clients sent again add to its total."""
+    requests = _requests(spark, data_dir)
+    again = R.bound_elements(requests).join(R.resent(requests).select("request_seq"), "request_seq", "left_semi")
+    per_request = reduce.named(again).groupBy("name", "request_seq").agg(
+        F.count("*").alias("records"), F.sum("price").alias("price")
+    )
+    return per_request.groupBy("name").agg(
+        F.count("*").alias("requests"), F.sum("records").alias("records"), F.sum("price").alias("price")
     )
-    return written
 
 
 def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:

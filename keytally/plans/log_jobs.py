@@ -176,6 +176,16 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.name_variants(_records(spark, data_dir))
 
 
+def currency_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed price and records per name and currency, to read mixed totals apart."""
+    return reports.currency_split(_records(spark, data_dir))
+
+
+def variant_merged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One total for all spelling variants of a product name."""
+    return reports.variant_totals(_records(spark, data_dir))
+
+
 def payload_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload timestamps by kind: on time, late, in the future, in seconds, zero."""
     records = L.decode_distinct(_parsed_log(spark, data_dir), carry=("published_at",))

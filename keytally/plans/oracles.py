@@ -30,6 +30,12 @@ STATEMENTS: dict[str, tuple[tuple[str, ...], str]] = {
     "dedupe_redelivered_records": ((), "distinct_log"),
     "map_key_value": ((DECODED,), "keyed_values"),
     "name_variant_groups": ((DECODED,), "name_variant_groups"),
+    "currency_split_totals": ((DECODED,), "currency_split"),
+    "variant_merged_totals": ((DECODED,), "variant_totals"),
+    "store_lag_report": ((), "commit_lag"),
+    "store_drift_corrections": ((DECODED,), "drift_corrections"),
+    "resent_batch_impact": ((REQUESTS,), "resent_impact"),
+    "daily_sales_table": ((DECODED,), "daily_sales"),
     "payload_clock_report": ((DECODED,), "payload_clock_kinds"),
     "find_undecodable_records": ((), "undecodable_records"),
     "hot_key_report": ((DECODED,), "hot_names"),

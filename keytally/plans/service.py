@@ -40,11 +40,8 @@ def run_service(spark: SparkSession, log_path: str, requests_path: str, runs: Da
     """
     mark = src.start_mark(spark, src.mark_path(work), src.first_start_us(runs))
     requests = src.request_stream(spark, requests_path)
-    for query in ingest.start_ingest(spark, requests, work, base_seq=REQUESTS_FROM_SEQ):
-        query.awaitTermination()
-    landed = src.from_mark(src.log_stream(spark, log_path), mark).unionByName(
-        src.log_stream(spark, os.path.join(work, "topic"))
-    )
+    ingest.start_ingest(requests, work, base_seq=REQUESTS_FROM_SEQ).awaitTermination()
+    landed = src.from_mark(src.log_stream(spark, log_path), mark).unionByName(ingest.published_stream(spark, work))
     job = live.LiveTotalsJob(folder=work, trace_inputs=True)
     job.run_available(spark, landed)
     totals = keyed.project_values(job.store(spark).current())

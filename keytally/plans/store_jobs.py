@@ -8,12 +8,13 @@ the returned DataFrame is what a later reader will see.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.operators import audit, keyed, reduce
-from keytally.session import new_work_dir, read_parquet_if_present, spread_narrow_scan, table_path
+from keytally.operators import audit, coverage, keyed, reduce
+from keytally.session import materialize, new_work_dir, read_parquet_if_present, spread_narrow_scan, table_path
 from keytally.sources import jsonl
 from keytally.sources import log as L
 from keytally.sources import store as S
@@ -54,7 +55,7 @@ def project_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_totals_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current totals as JSON documents, also written as JSON Lines."""
-    out = jsonl.with_json(project_values(spark, data_dir), "name")
+    out = materialize(jsonl.with_json(project_values(spark, data_dir), "name"), "export_totals_json")
     path = new_work_dir(spark, "export_totals_json")
     jsonl.write_json_lines(out, path)
     return out
@@ -62,7 +63,7 @@ def export_totals_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole read job: committed store, keys dropped, totals also written as JSON Lines."""
-    totals = keyed.project_values(scan_or_empty(spark, data_dir))
+    totals = materialize(keyed.project_values(scan_or_empty(spark, data_dir)), "read_purchase_groups")
     jsonl.write_json_lines(jsonl.with_json(totals), new_work_dir(spark, "read_purchase_groups"))
     return totals
 
@@ -111,6 +112,22 @@ def state_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.state_growth(_rows(spark, data_dir), _commits(spark, data_dir))
 
 
+def store_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each committed batch trails the newest record that it covers."""
+    log = L.read_log(spark, table_path(data_dir, "purchase_log"))
+    return coverage.commit_lag(log, spark.read.parquet(table_path(data_dir, "store_offsets")), _commits(spark, data_dir))
+
+
+def store_drift_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names whose stored totals miss records or count them twice, with the
+    amount to add; the offset ranges at fault are written beside."""
+    offsets = spark.read.parquet(table_path(data_dir, "store_offsets"))
+    path = os.path.join(new_work_dir(spark, "store_drift_corrections"), "misread_ranges")
+    coverage.misread_ranges(coverage.committed_ranges(offsets, _commits(spark, data_dir))).write.parquet(path)
+    records = L.decode_distinct(L.read_log_for_decoding(spark, table_path(data_dir, "purchase_log")))
+    return coverage.drift_corrections(records, spark.read.parquet(path))
+
+
 def merge_log(spark: SparkSession, entries: DataFrame, covers: int, log: DataFrame, path: str,
               after: int = -1) -> DataFrame:
     """Fold the log's records after position ``after`` into stored ``entries``.

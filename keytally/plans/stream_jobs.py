@@ -21,7 +21,7 @@ from keytally.session import new_work_dir, table_path
 from keytally.streaming import ingest
 from keytally.streaming import live
 from keytally.streaming import source as src
-from keytally.streaming.table import named_table, named_table_folder
+from keytally.streaming.table import in_few_files, named_table, named_table_folder
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +117,8 @@ def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request batches streamed into the topic; returns the appended records."""
     work = new_work_dir(spark, "stream_ingest_requests")
     requests = src.request_stream(spark, src.stored_table(data_dir, "purchase_requests"))
-    for query in ingest.start_ingest(spark, requests, work):
-        _drain(query)
-    return spark.read.parquet(os.path.join(work, "published"))
+    _drain(ingest.start_ingest(requests, work))
+    return ingest.published(spark, work)
 
 
 def run_dataflow(spark: SparkSession, landed: DataFrame,
@@ -127,7 +126,7 @@ def run_dataflow(spark: SparkSession, landed: DataFrame,
                  output_mode: str = "update", trigger: dict | None = None):
     """Run a caller's dataflow from a landed-topic stream to a named table.
 
-    ``dataflow`` maps the decoded record stream to the table's rows, which may
+    ``dataflow`` maps the decoded record stream, with ``published_at``, to the table's rows, which may
     have any columns.  The table is keyed by the dataflow's ``key`` column when
     it has one, else by ``name``.  Readers get it by its name ``table`` from
     :func:`~keytally.streaming.table.named_table`; another run under that name
@@ -135,14 +134,15 @@ def run_dataflow(spark: SparkSession, landed: DataFrame,
     it, or wait with ``awaitTermination()``.
     """
     live.use_rocksdb_state(spark)
-    rows = dataflow(live.decoded_stream(landed))
+    rows = dataflow(live.decoded_stream(landed, carry=("published_at",)))
     key = "key" if "key" in rows.columns else "name"
     value_columns = [c for c in rows.columns if c != "key"]
     writer = named_table(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.select(F.col(key).alias("key"), F.struct(*value_columns).alias("value"))
-        writer.write_batch(entries, batch_id, run_id=0)
+        entries = batch.select(F.col(key).alias("key"), F.struct(*value_columns).alias("value")).persist()
+        writer.write_batch(in_few_files(entries), batch_id, run_id=0)
+        entries.unpersist()
 
     return (
         rows.writeStream.outputMode(output_mode)
@@ -159,3 +159,17 @@ def run_purchase_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
     query = run_dataflow(spark, _landed(spark, data_dir), live.totals_stream, table)
     query.awaitTermination()
     return keyed.project_values(named_table(spark, table).current())
+
+
+def daily_sales(records: DataFrame) -> DataFrame:
+    """Records and summed price per UTC day of publication and currency."""
+    day = F.date_from_unix_date(F.floor(F.unix_millis("published_at") / 86_400_000).cast("int"))
+    sales = records.groupBy(day.alias("day"), "currency").agg(F.count("*").alias("records"), F.sum("price").alias("price"))
+    return sales.withColumn("key", F.to_json(F.struct("day", "currency")))
+
+
+def daily_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales kept by a stream as a named table, read back by that name."""
+    table = f"daily_sales_{uuid.uuid4().hex}"
+    run_dataflow(spark, _landed(spark, data_dir), daily_sales, table).awaitTermination()
+    return named_table(spark, table).current().select("value.*")

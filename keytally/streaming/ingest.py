@@ -1,10 +1,12 @@
 """Continuous ingest: request batches in, topic records out.
 
 Stateless per request: validation, binding and numbering are narrow
-projections, so the stream needs no state.  The file sink with a checkpoint
-commits each micro-batch exactly once, so a restart neither skips nor
-repeats a request.  Refused requests are written beside the topic as a
-report and publish nothing.
+projections, so the stream needs no state.  One query parses each body once and
+writes one file topic.  Its sink commits each micro-batch exactly once, so a
+restart neither skips nor repeats a request.  A refused request publishes
+nothing; it leaves one row in the same files that has a ``reason`` and no
+``seq``, which :func:`published_stream` and :func:`published` leave out and
+:func:`refused` reports.
 """
 
 from __future__ import annotations
@@ -15,52 +17,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keytally.functions.json import purchase_json
 from keytally.sources import requests as R
 from keytally.sources import topic as T
+from keytally.streaming import source as src
 
 
-def stream_topic_records(requests: DataFrame, base_seq: int = 0) -> DataFrame:
-    """Topic records of every accepted element of a request stream."""
-    elements = R.bound_elements(requests)
-    records = elements.select(
-        "request_seq",
-        "pos",
-        R.arrival_seq(base_seq).alias("seq"),
+def ingested(requests: DataFrame, partitions: int = 2, base_seq: int = 0) -> DataFrame:
+    """A topic record for each accepted element, and a row for each refused request."""
+    rows = R.classify(requests).select(
+        "request_seq", "received_at", "reason", F.posexplode_outer(R.accepted_elements()).alias("pos", "e")
+    ).where("pos is not null or reason is not null")
+    bound = rows.select("request_seq", "pos", "reason", *R.bind_element(F.col("e"), F.col("received_at")))
+    accepted = F.col("pos").isNotNull()
+    records = bound.select(
+        "request_seq", "pos", "reason",
+        F.when(accepted, R.arrival_seq(base_seq)).alias("seq"),
         F.lit(None).cast("string").alias("key"),
-        purchase_json(F.col("id"), F.col("name"), F.col("price"), F.col("currency"),
-                      F.col("timestamp"), keep_nulls=False).alias("value"),
+        F.when(accepted, R.record_json()).alias("value"),
     )
-    return records
-
-
-def start_ingest(spark: SparkSession, requests: DataFrame, folder: str, partitions: int = 2,
-                 base_seq: int = 0, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start appending accepted purchases of a request stream to ``folder/topic``.
-
-    ``folder/published`` keeps ``(request_seq, pos, seq, key, value)`` of every
-    appended record and ``folder/refused`` the refusal report.
-    """
-    trigger = trigger or {"availableNow": True}
-    records = stream_topic_records(requests, base_seq)
-    published = (
-        records.writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(folder, "checkpoints", "published"))
-        .trigger(**trigger)
-        .start(os.path.join(folder, "published"))
-    )
-    landed = (
-        T.as_topic_records(records, partitions)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(folder, "checkpoints", "topic"))
-        .trigger(**trigger)
-        .start(os.path.join(folder, "topic"))
-    )
-    refused = (
-        R.classify(requests).where(F.col("reason").isNotNull()).select("request_seq", "reason")
+    return T.as_topic_records(records, partitions, "request_seq", "pos", "reason")
+
+
+def start_ingest(requests: DataFrame, folder: str, partitions: int = 2, base_seq: int = 0,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start appending accepted purchases of a request stream to the topic in ``folder``."""
+    return (
+        ingested(requests, partitions, base_seq)
         .writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(folder, "checkpoints", "refused"))
-        .trigger(**trigger)
-        .start(os.path.join(folder, "refused"))
+        .option("checkpointLocation", os.path.join(folder, "checkpoints", "ingest"))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start(_topic(folder))
     )
-    return [published, landed, refused]
+
+
+def _topic(folder: str) -> str:
+    return os.path.join(folder, "topic")
+
+
+def published_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The published records as a landed topic stream."""
+    return src.log_stream(spark, _topic(folder)).where("seq is not null")
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_seq, pos, seq, key, value)`` of every published record."""
+    return spark.read.parquet(_topic(folder)).where("seq is not null").select("request_seq", "pos", "seq", "key", "value")
+
+
+def refused(spark: SparkSession, folder: str) -> DataFrame:
+    """The refused requests with the reason."""
+    return spark.read.parquet(_topic(folder)).where("reason is not null").select("request_seq", "reason")

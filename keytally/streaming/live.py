@@ -38,7 +38,7 @@ from keytally.functions.text import TABLE_LABEL, TOPIC_LABEL, trace_line
 from keytally.operators import reduce
 from keytally.schema import PURCHASE_FIELDS
 from keytally.sources import log as L
-from keytally.streaming.table import StoreWriter
+from keytally.streaming.table import StoreWriter, in_few_files
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
@@ -53,17 +53,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def decoded_stream(landed: DataFrame, dedupe: bool = True) -> DataFrame:
+def decoded_stream(landed: DataFrame, dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop redelivered copies by seq, then decode.
 
     The dedupe shuffles landed rows by ``seq``; decoding after it runs over
     all shuffle partitions, however few partitions the source has (one file,
     or a topic with fewer partitions than the cluster has cores).  Copies
     are identical, so the surviving copy decodes (or fails) like any other.
+    ``carry`` names landed columns to keep beside the decoded ones.
     """
     if dedupe:
         landed = landed.dropDuplicates(["seq"])
-    return L.decode(landed)
+    return L.decode(landed, carry)
 
 
 def totals_stream(records: DataFrame) -> DataFrame:
@@ -82,9 +83,10 @@ def input_trace(records: DataFrame) -> DataFrame:
     )
 
 
-def table_trace(updates: DataFrame) -> DataFrame:
+def table_trace(updates: DataFrame, *keep: str) -> DataFrame:
     """``[purchases_table]`` lines for each table update."""
     return updates.select(
+        *keep,
         trace_line(TABLE_LABEL, F.col("name"), F.col("id"), F.col("name"), F.col("price"),
                    F.col("currency"), F.col("timestamp")).alias("line"),
     )
@@ -127,8 +129,9 @@ class LiveTotalsJob:
 
     def write_batch(self, spark: SparkSession, updates: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of updated totals to every output."""
-        updates = updates.persist()
+        stored = updates.persist()
         try:
+            updates = in_few_files(stored)
             (
                 updates.select(*PURCHASE_FIELDS)
                 .write.mode("append")
@@ -147,7 +150,7 @@ class LiveTotalsJob:
             for hook in self.on_batch:
                 hook(updates, batch_id)
         finally:
-            updates.unpersist()
+            stored.unpersist()
 
     def start(self, spark: SparkSession, landed: DataFrame, trigger: dict | None = None
               ) -> list[StreamingQuery]:
@@ -187,16 +190,18 @@ class LiveTotalsJob:
         return StoreWriter(spark, self.table_path)
 
     def changes(self, spark: SparkSession) -> DataFrame:
-        """One row per changed name per micro-batch (replayed copies collapsed)."""
-        return spark.read.parquet(self.changes_path).select(
-            F.col("batch_id").cast("bigint").alias("batch_id"), *PURCHASE_FIELDS
-        ).distinct()
+        """One row per changed name per micro-batch.
+
+        A replayed micro-batch adds up prices in another order, so its rows may
+        differ in the last digit; one of them stays.
+        """
+        total = F.struct(*PURCHASE_FIELDS)
+        written = spark.read.parquet(self.changes_path).groupBy(F.col("batch_id").cast("bigint").alias("batch_id"), "name")
+        return written.agg(F.max(total).alias("_total")).select("batch_id", "_total.*")
 
     def table_lines(self, spark: SparkSession) -> DataFrame:
-        """Table trace lines per micro-batch (replayed copies collapsed)."""
-        return spark.read.text(self.table_trace_path).select(
-            F.col("batch_id").cast("bigint").alias("batch_id"), F.col("value").alias("line")
-        ).distinct()
+        """Table trace lines per micro-batch, one for each changed name."""
+        return table_trace(self.changes(spark), "batch_id")
 
     def topic_lines(self, spark: SparkSession) -> DataFrame:
         return spark.read.text(self.topic_trace_path).select(F.col("value").alias("line"))

@@ -11,24 +11,42 @@ Layout under the table folder, the same two tables the readers in
   started_at, committed_at)``, written only after the batch's rows are
   complete.
 
+* ``bases/`` - every ``BASE_EVERY`` batches, the current entries as a snapshot,
+  and ``base_list/``, which names the finished ones.
+
 Readers take, per key, the row of the highest committed batch, so they see
 committed micro-batches only and never a half-written one.  The cost of a
-write follows the keys a batch touched; reads grow with history until a
-base snapshot is saved (:func:`keytally.sources.store.write_snapshot`).
+write follows the keys a batch touched.  Reads start from the newest base, so
+they take in the table's keys and the batches since, not the whole history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytally.schema import COMMIT_STRUCT
 from keytally.session import read_parquet_if_present, work_root
 from keytally.sources import store as S
 
 
+#: Batches from one saved base to the next.
+BASE_EVERY = 50
+ROWS_PER_FILE = 1_000_000
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Persisted ``rows`` in partitions for files of a fair size.
+
+    Else a small micro-batch would leave one file per shuffle partition.
+    """
+    return rows.coalesce(rows.count() // ROWS_PER_FILE + 1)
+
+
 class StoreWriter:
     """Writes and reads one versioned table; its values may have any fields."""
 
@@ -37,6 +55,7 @@ class StoreWriter:
         self.path = path
         self.rows_path = os.path.join(path, "rows")
         self.commits_path = os.path.join(path, "commits")
+        self.base_list_path = os.path.join(path, "base_list")
 
     def write_batch(self, entries: DataFrame, batch_id: int, run_id: int) -> None:
         """Write the ``(key, value)`` entries of one batch, then commit it."""
@@ -49,6 +68,16 @@ class StoreWriter:
         committed = dt.datetime.now(dt.timezone.utc)
         commit = self.spark.createDataFrame([(batch_id, run_id, started, committed)], COMMIT_STRUCT)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        if batch_id % BASE_EVERY == BASE_EVERY - 1:
+            self.save_base()
+
+    def save_base(self) -> None:
+        """Save the current entries as the base that later reads start from."""
+        name = uuid.uuid4().hex
+        covers = S.write_snapshot(self.current(), os.path.join(self.path, "bases", name))
+        if covers is not None:
+            listed = self.spark.createDataFrame([(covers, name)], "covers BIGINT, name STRING")
+            listed.coalesce(1).write.mode("append").parquet(self.base_list_path)
 
     def rows(self) -> DataFrame:
         return S.read_rows(self.spark, self.rows_path)
@@ -60,7 +89,12 @@ class StoreWriter:
         """Current ``(key, value, batch_id)`` entries; empty before any commit."""
         if read_parquet_if_present(self.spark, self.commits_path) is None:
             return S.empty_entries(self.spark)
-        return S.current_versions(self.rows(), self.commits())
+        bases = read_parquet_if_present(self.spark, self.base_list_path)
+        if bases is None:
+            return S.current_versions(self.rows(), self.commits())
+        newest = bases.orderBy(F.desc("covers"), "name").first()
+        entries, covers = S.read_snapshot(self.spark, os.path.join(self.path, "bases", newest["name"]))
+        return S.current_versions(self.rows(), self.commits(), entries, covers)
 
 
 def named_table_folder(spark: SparkSession, name: str) -> str:

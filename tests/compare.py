@@ -14,7 +14,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-TABLES = ("purchase_log", "purchase_requests", "group_store", "store_commits", "app_runs")
+TABLES = ("purchase_log", "purchase_requests", "group_store", "store_commits", "store_offsets", "app_runs")
 
 
 def normalize(value):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from keytally.functions.text import TABLE_LABEL, TOPIC_LABEL, trace_line
 from keytally.operators import changelog, reduce
-from keytally.plans.ingest_jobs import topic_records
 from keytally.sources import log as L
 from keytally.sources import requests as R
 
@@ -40,10 +39,9 @@ def golden_request(spark):
 
 def published_log(spark, requests):
     """Ingest the requests, publish them and land them as topic rows."""
-    records = topic_records(R.bound_elements(requests))
-    return records.select(
-        "seq", F.lit(0).alias("partition"), F.col("pos").cast("bigint").alias("offset"), "key", "value",
-        F.timestamp_millis(F.lit(CLOCK_MS)).alias("published_at"),
+    return R.bound_elements(requests).select(
+        R.arrival_seq().alias("seq"), F.lit(0).alias("partition"), F.col("pos").cast("bigint").alias("offset"),
+        F.lit(None).cast("string").alias("key"), R.record_json().alias("value"), F.timestamp_millis(F.lit(CLOCK_MS)).alias("published_at"),
     )
 
 

@@ -25,6 +25,7 @@ JOBS.update(
         "materialize_table": stream_jobs.materialize_table,
         "group_purchases_live": stream_jobs.group_purchases_live,
         "rebuild_group_store": stream_jobs.rebuild_group_store,
+        "daily_sales_table": stream_jobs.daily_sales_table,
         "run_dataflow": stream_jobs.run_purchase_dataflow,
     }
 )
@@ -52,7 +53,7 @@ ODD_SAFE = sorted(
         "scan_table_as_of", "read_changes_since", "upsert_store_batch", "find_uncommitted_batches",
         "compact_group_store", "retried_batches", "state_growth_by_batch", "ingest_batches",
         "apply_defaults", "stamp_ingest_time", "reject_bad_requests", "skip_empty_batches",
-        "find_resent_batches", "unknown_field_report", "totals_from_requests", "backfill_requests_into_store",
+        "find_resent_batches", "unknown_field_report", "totals_from_requests", "resent_batch_impact", "store_lag_report", "backfill_requests_into_store",
     }
 )
 

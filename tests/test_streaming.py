@@ -99,7 +99,6 @@ def test_malformed_value_stops_the_stream(spark, scratch):
 
 
 def test_stream_ingest_appends_each_request_once_across_restarts(spark, scratch):
-    from keytally.plans.ingest_jobs import topic_records
     from keytally.sources import requests as R
     from keytally.streaming import ingest
 
@@ -108,17 +107,17 @@ def test_stream_ingest_appends_each_request_once_across_restarts(spark, scratch)
     bodies = ['[{"id":1,"name":"a","price":2}]', '[{"name":"b"},{"name":"c","currency":null}]', "[{bad"]
     request_rows(spark, bodies[:2]).write.parquet(os.path.join(folder, "part1"))
     out = os.path.join(scratch, "ingest")
-    for query in ingest.start_ingest(spark, src.request_stream(spark, os.path.join(folder, "part1")), out):
-        query.awaitTermination()
-    # restart with the same checkpoint: nothing is repeated
-    for query in ingest.start_ingest(spark, src.request_stream(spark, os.path.join(folder, "part1")), out):
-        query.awaitTermination()
-    published = spark.read.parquet(os.path.join(out, "published"))
-    batch = topic_records(R.bound_elements(request_rows(spark, bodies[:2])))
-    assert sorted(map(tuple, published.select("request_seq", "pos", "seq", "value").collect())) == sorted(
-        map(tuple, batch.select("request_seq", "pos", "seq", "value").collect())
-    )
-    assert spark.read.parquet(os.path.join(out, "topic")).count() == 3
+    # with the same checkpoint, a restart repeats nothing and takes in what is new
+    ingest.start_ingest(src.request_stream(spark, os.path.join(folder, "*")), out).awaitTermination()
+    ingest.start_ingest(src.request_stream(spark, os.path.join(folder, "*")), out).awaitTermination()
+    late = request_rows(spark, bodies).where("request_seq = 3")
+    late.write.parquet(os.path.join(folder, "part2"))
+    ingest.start_ingest(src.request_stream(spark, os.path.join(folder, "*")), out).awaitTermination()
+    published = ingest.published(spark, out)
+    batch = R.bound_elements(request_rows(spark, bodies)).select("request_seq", "pos", R.arrival_seq().alias("seq"), R.record_json().alias("value"))
+    assert sorted(map(tuple, published.drop("key").collect())) == sorted(map(tuple, batch.collect()))
+    assert published.count() == 3
+    assert [tuple(r) for r in ingest.refused(spark, out).collect()] == [(3, "malformed_json")]
 
 
 def test_streaming_fold_matches_batch_fold_and_running_totals(spark, scratch):
@@ -204,3 +203,15 @@ def test_a_later_merge_adds_only_new_records(spark, scratch):
     assert (covers, after) == (4, 20)
     want = reduce.reduce_purchases(L.decode_distinct(spark.read.parquet(log)))
     assert not mismatches(spark_rows(keyed.project_values(entries)), spark_rows(want))
+
+
+def test_reads_from_a_base_equal_reads_of_all_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr("keytally.streaming.table.BASE_EVERY", 2)
+    table = StoreWriter(spark, os.path.join(scratch, "table"))
+    for batch in range(5):
+        rows = [(f"k{i}", (str(batch), f"k{i}", float(batch), None, i)) for i in range(batch, 6)]
+        table.write_batch(spark.createDataFrame(rows, S.empty_entries(spark).select("key", "value").schema), batch, run_id=0)
+    assert spark.read.parquet(table.base_list_path).count() == 2
+    want = S.current_versions(table.rows(), table.commits()).collect()
+    assert sorted(table.current().collect()) == sorted(want)
+    assert {r.key: r.batch_id for r in want} == {f"k{i}": min(i, 4) for i in range(6)}
