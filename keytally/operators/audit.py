@@ -5,26 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.session import work_root
+from keytally.functions.joins import join_hot
 from keytally.sources.store import commit_times
 
 
-# Row bound under which a checked side is broadcast; above it the join
-# shuffles both sides as usual.
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``side`` marked for broadcast when it holds at most ``limit`` rows.
-
-    The side is first stored as a reliable checkpoint (in the session's
-    shared checkpoint folder) so that counting it does not compute it twice.
-    """
-    work_root(side.sparkSession)
-    stored = side.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= limit else stored
-
-
 def first_start(runs: DataFrame) -> Column:
     """The application's first start (smallest run start) as a scalar."""
     return runs.agg(F.min("started_at")).scalar()
@@ -47,27 +31,13 @@ def start_positions(log: DataFrame, start: Column) -> DataFrame:
 
     ``start_offset`` is the smallest offset published at or after ``start``
     (null when there is none); ``skipped`` counts the distinct offsets before
-    it (all of them when it is null).
+    it (all of them when it is null).  ``published_at`` never falls as offsets
+    rise, so these are the ones published before ``start``.
     """
-    starts = log.groupBy("partition").agg(
-        F.min(F.when(F.col("published_at") >= start, F.col("offset"))).alias("start_offset")
-    )
-    # one row per topic partition: a shuffle join on partition would put a
-    # whole topic partition in one task, so the (checked) small side is
-    # broadcast
-    return (
-        log.select("partition", "offset")
-        .join(broadcast_if_small(starts), "partition")
-        .groupBy("partition", "start_offset")
-        .agg(
-            F.count_distinct(
-                F.when(
-                    F.col("start_offset").isNull() | (F.col("offset") < F.col("start_offset")),
-                    F.col("offset"),
-                )
-            ).alias("skipped")
-        )
-        .select("partition", "start_offset", "skipped")
+    earlier = F.col("published_at") < start
+    return log.groupBy("partition").agg(
+        F.min(F.when(~earlier, F.col("offset"))).alias("start_offset"),
+        F.count_distinct(F.when(earlier, F.col("offset"))).alias("skipped"),
     )
 
 
@@ -114,11 +84,9 @@ def downtime_backlog(log: DataFrame, runs: DataFrame) -> DataFrame:
             F.sequence(F.to_date("stopped_at"), F.to_date("next_started_at"))
         ).alias("_day"),
     )
-    # one row per day of downtime, bounded by the calendar, not the log: a
-    # shuffle join on day would put a whole day of records in one task
+    days = log.select("seq", "published_at", F.to_date("published_at").alias("_day"))
     hits = (
-        log.select("seq", "published_at", F.to_date("published_at").alias("_day"))
-        .join(broadcast_if_small(gap_days), "_day")
+        join_hot(days, gap_days, ["_day"], "seq")
         .where(
             (F.col("published_at") >= F.col("stopped_at"))
             & (F.col("published_at") < F.col("next_started_at"))

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions import json as J
+from keytally.functions.joins import join_hot
 from keytally.functions.text import epoch_millis
 from keytally.schema import DEFAULT_CURRENCY, PURCHASE_FIELDS, REQUEST_STRUCT
 from keytally.session import spread_narrow_scan, work_root
@@ -228,10 +229,10 @@ def resent(requests: DataFrame) -> DataFrame:
         F.sha2(F.col("body"), 256).alias("_digest"),
     ).checkpoint(eager=True)
     originals = digests.groupBy("_len", "_digest").agg(
-        F.min("request_seq").alias("original_request_seq")
-    )
+        F.min("request_seq").alias("original_request_seq"), F.count("*").alias("_copies")
+    ).where("_copies > 1")
     return (
-        digests.join(originals, ["_len", "_digest"])
+        join_hot(digests, originals, ["_len", "_digest"], "request_seq")
         .where(F.col("request_seq") > F.col("original_request_seq"))
         .select("request_seq", "original_request_seq")
     )

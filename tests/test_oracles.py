@@ -74,3 +74,10 @@ def test_decoding_jobs_fail_on_null_values(spark, job):
         pytest.skip("no odd tables beside the scale factors")
     with pytest.raises(Exception, match="undecodable purchase record"):
         JOBS[job](spark, data_dir).collect()
+
+
+@pytest.mark.parametrize("job", ["downtime_backlog", "find_resent_batches"])
+def test_joins_beyond_the_broadcast_bound_give_the_same(spark, job, monkeypatch):
+    monkeypatch.setattr("keytally.functions.joins.BROADCAST_ROWS", 0)
+    data_dir = os.path.join(data_root(), "sf0.001")
+    assert not mismatches(spark_rows(JOBS[job](spark, data_dir)), duck_rows(data_dir, statement(job)))
