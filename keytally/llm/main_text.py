@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped first, together with elements that by their name, class,
-id or role are no part of an article.  What is left is one line per block
+id or role are no part of an article.  A class, id or role no longer counts
+once an ``<article>`` or ``<main>`` opens inside the element.  What is left is one line per block
 element.  A line's weight is its length without link text.  Weights are summed
 over sliding windows of ``WINDOW`` lines: text starts where the sum surges from
 zero and ends where it dives back.  Every stretch whose sum reaches
@@ -32,8 +33,8 @@ _TAG = re.compile(
     r"|<[!?][^>]*>",
     re.I | re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 #: Elements that break lines.
 BLOCKS = frozenset(
@@ -50,21 +51,29 @@ ASIDE_NAMES = re.compile(
     r"inner|links|list|section|slot|unit|wrap(?:per)?)$)",
     re.I,
 )
-#: Names that only tell about other parts of the page.
-_ABOUT_OTHERS = re.compile(r"^(?:has|with|no|without)[-_]", re.I)
+#: Names that only tell about other parts of the page, as in ``page-with-sidebar`` or ``content-sidebar-wrap``.
+_ABOUT_OTHERS = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]|(?:^|[-_])(?:content|main)[-_]sidebar[-_]?(?:box|container|inner|wrap(?:per)?)$", re.I)
+#: Asides whose parts are often ``<article>`` elements of their own.
+_HOLDS_ARTICLES = re.compile(r"(?:^|[-_])(?:comments?|related|replies|respond)(?:$|[-_])", re.I)
 _KEPT = frozenset("article body html main h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+def _is_aside(name: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether an element is an aside whatever it holds."""
     if name in ASIDE or name == "header" and not in_article:
         return True
-    if name in _KEPT or not attributes:
+    if name in _KEPT:
         return False
-    if _HIDDEN.search(attributes):
-        return True
-    names = (n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split())
-    return any(ASIDE_NAMES.search(n) and not _ABOUT_OTHERS.match(n) for n in names)
+    return attributes.get("hidden", "false").lower() != "false" or bool(_NOT_SHOWN.search(attributes.get("style", "")))
+
+
+def _aside_name(name: str, attributes: dict[str, str]) -> str:
+    """The class, id or role that makes an element an aside, or an empty string."""
+    if name in _KEPT:
+        return ""
+    names = (n for key in ("class", "id", "role") for n in attributes.get(key, "").split())
+    return next((n for n in names if ASIDE_NAMES.search(n) and not _ABOUT_OTHERS.search(n)), "")
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
@@ -72,12 +81,16 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    skipped, depth, articles, links = "", 0, 0, 0
+    skipped, skipped_for, depth, articles, links = "", "", 0, 0, 0
+    told = False  # whether the page's article has begun
 
     def end_line() -> None:
+        nonlocal told
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - len(" ".join(unescape("".join(linked)).split())))))
+            weight = max(0, len(text) - len(" ".join(unescape("".join(linked)).split())))
+            lines.append((text, weight))
+            told = told or weight >= SURGE_CHARS
         parts.clear()
         linked.clear()
 
@@ -98,6 +111,9 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             elif skipped in ("p", "li") and not closing and name in BLOCKS:
                 depth = 0  # these end with the next block
                 skipped = ""
+            elif skipped_for and name in ("article", "main") and not closing and not (told and _HOLDS_ARTICLES.search(skipped_for)):
+                depth = 0  # a layout element around the article
+                skipped = ""
             if depth > 0 or name == skipped:
                 if depth <= 0:
                     skipped = ""
@@ -108,11 +124,16 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             add(" ")
         if name in ("article", "main"):
             articles = max(0, articles + (-1 if closing else 1))
+            told = True
         elif name == "a":
             links = 0 if closing else 1
-        if not closing and name and name not in _VOID and _is_aside(name, m[4] or "", articles > 0):
-            end_line() if name in BLOCKS else None
-            skipped, depth = name, 1
+        if not closing and name and name not in _VOID:
+            attributes = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(m[4] or "")}
+            always = _is_aside(name, attributes, articles > 0)
+            named = "" if always else _aside_name(name, attributes)
+            if always or named:
+                end_line() if name in BLOCKS else None
+                skipped, skipped_for, depth = name, named, 1
     add(html[at:])
     end_line()
     return lines

@@ -32,6 +32,35 @@ def test_pages_without_named_parts():
     assert main_text.main_text(f"{links}{text}{links}<div>Imprint</div>") == "\n".join([" ".join(["A sentence of the story."] * 5)] * 4)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        'class="overflow-hidden"', "aria-hidden=false", 'data-id="ad" data-state="hidden"', 'class="page-with-sidebar"', 'class="content-sidebar-wrap"',
+        'class="sidebar-container"', 'id="social-wrapper"', 'role="banner"', "class='related-box'",
+    ],
+)
+def test_wrappers_keep_their_article(wrapper):
+    story = "A sentence of the story. " * 5
+    for part in ("article", "main"):
+        page = f'<div {wrapper}><{part}><p>{story}</p></{part}></div><div id="comments"><article><p>{"I disagree. " * 9}</p></article></div>'
+        assert main_text.main_text(page) == story.strip()
+
+
+def test_wrappers_without_named_parts_keep_their_text():
+    for wrapper in ("overflow-hidden", "page-with-sidebar", "content-sidebar-wrap"):
+        assert main_text.main_text(f'<div class="{wrapper}"><p>The story.</p></div>') == "The story."
+
+
+def test_comments_are_left_out_though_they_are_articles():
+    comments = '<div id="comments"><article><p>I disagree with all of it.</p></article></div>'
+    assert main_text.main_text(f"<div>{'The story. ' * 9}</div>{comments}") == " ".join(["The story."] * 9)
+
+
+def test_hidden_elements_are_left_out():
+    for hidden in ("hidden", 'hidden=""', "HIDDEN=hidden", 'style="color:red; display: none"'):
+        assert main_text.main_text(f"<p>The story.</p><div {hidden}><article>Not shown.</article></div>") == "The story."
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<", "<p", "<!-- open <p>x</p>", "<script>x", "</p></div>", "<nav>x</nav>"])
 def test_odd_pages(html):
     assert main_text.main_text(html) in ("", "<", "<p")
