@@ -3,7 +3,8 @@
 Markup is stripped first, together with elements that by their name, class,
 id or role are no part of an article.  A class, id or role no longer counts
 once an ``<article>`` or ``<main>`` opens inside the element.  What is left is one line per block
-element.  A line's weight is its length without link text.  Weights are summed
+element.  A line's weight is its length, outside of ``<article>`` and ``<main>``
+without link text.  Weights are summed
 over sliding windows of ``WINDOW`` lines: text starts where the sum surges from
 zero and ends where it dives back.  Every stretch whose sum reaches
 ``SURGE_CHARS`` (or the page's highest sum, if less) is kept whole.
@@ -77,7 +78,7 @@ def _aside_name(name: str, attributes: dict[str, str]) -> str:
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
-    """The text of every block outside asides, and its length without links."""
+    """The text of every block outside asides, and its weight."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     linked: list[str] = []
@@ -88,7 +89,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         nonlocal told
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            weight = max(0, len(text) - len(" ".join(unescape("".join(linked)).split())))
+            weight = len(text) if articles else max(0, len(text) - len(" ".join(unescape("".join(linked)).split())))
             lines.append((text, weight))
             told = told or weight >= SURGE_CHARS
         parts.clear()

@@ -51,6 +51,15 @@ def test_wrappers_without_named_parts_keep_their_text():
         assert main_text.main_text(f'<div class="{wrapper}"><p>The story.</p></div>') == "The story."
 
 
+def test_links_of_an_article_are_kept():
+    links = "".join(f"<div><a href='/{k}'>Section {k}</a></div>" for k in range(8))
+    items = [f"Source {k}" for k in range(6)]
+    parts = [f"<h1><a href='/'>Title</a></h1><p>{'The story. ' * 9}</p><ul>", *(f"<li><a href='/{i}'>{i}</a></li>" for i in items), "</ul><p>The end.</p><p><a href='/2'>Part two</a></p>"]
+    for part in ("article", "main"):
+        page = f"{links}<{part}>{''.join(parts)}</{part}>{links}"
+        assert main_text.main_text(page).split("\n") == ["Title", " ".join(["The story."] * 9), *items, "The end.", "Part two"]
+
+
 def test_comments_are_left_out_though_they_are_articles():
     comments = '<div id="comments"><article><p>I disagree with all of it.</p></article></div>'
     assert main_text.main_text(f"<div>{'The story. ' * 9}</div>{comments}") == " ".join(["The story."] * 9)
