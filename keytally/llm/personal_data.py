@@ -28,7 +28,9 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?=[\x20-]?[0-9])[0-9\x20-]*?[0-9](?![\x20-]?[0-9])"
 # \+[0-9][\x20().0-9-]+[0-9]
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"
+_IBAN_START, _IBAN_REST = r"\b[A-Z]{2}[0-9]{2}", r"(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"
+#: No match of the rest is longer, and no IBAN has fewer characters without spaces.
+_IBAN_CHARS, _LEAST_IBAN = 43, 15
 NATIONAL_PHONE = r"(?<![0-9+(.-])(?<!\+[0-9]{1,3}[\x20-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20-])[0-9]{3}-[0-9]{4}(?![0-9-])"
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -84,6 +86,32 @@ def passes_mod_97(iban: Column) -> Column:
     return F.aggregate(F.split(moved, "(?!^)(?!$)"), F.lit(0), add) == 1
 
 
+def ibans_of(text: Column) -> Column:
+    """All IBANs with right check digits, as :func:`spans_of` gives them.
+
+    Short words, numbers or another IBAN behind one look like more groups of
+    it.  So each is tried without its last groups too, and the longest part
+    that passes counts.  The next one is looked for behind that part.
+    """
+    def proposed(span: Column) -> Column:
+        value = F.regexp_extract(F.substring(text, span["start"] + 1, F.lit(_IBAN_CHARS + 1)), f"^{_IBAN_START}{_IBAN_REST}", 0)
+        return F.struct(span["start"].alias("start"), F.split(value, " ").alias("groups"))
+
+    def longest(span: Column) -> Column:
+        n_groups = F.size(span["groups"])
+        parts = F.transform(F.sequence(n_groups, F.lit(1), F.lit(-1)), lambda n: F.struct(n.alias("n"), F.array_join(F.slice(span["groups"], 1, n), " ").alias("value")))
+        whole = lambda p: (p["n"] == n_groups) | (F.length(F.replace(p["value"], F.lit(" "), F.lit(""))) >= _LEAST_IBAN)
+        value = F.get(F.filter(parts, lambda p: whole(p) & passes_mod_97(p["value"])), 0)["value"]
+        return F.struct(span["start"].alias("start"), (span["start"] + F.length(value)).alias("stop"), value.alias("value"))
+
+    def add(out: Column, span: Column) -> Column:
+        behind = span["start"] >= F.coalesce(F.try_element_at(out, F.lit(-1))["stop"], F.lit(0))
+        return F.when(span["value"].isNotNull() & behind, F.concat(out, F.array(span))).otherwise(out)
+
+    found = F.transform(F.transform(spans_of(text, f"{_IBAN_START}(?={_IBAN_REST})"), proposed), longest)
+    return F.aggregate(found, F.array().cast("array<struct<start:int,stop:int,value:string>>"), add)
+
+
 def scored(text: Column, spans: Column, kind: str) -> Column:
     """The spans whose score, with that of nearby context words, is high enough."""
     def enough(span: Column) -> Column:
@@ -107,7 +135,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "ip": F.filter(spans_of(text, IP), lambda s: s["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
         "card": F.filter(spans_of(text, CARD), lambda s: F.when(length(s).between(16, 19), passes_luhn(digits(s["value"]))).otherwise(False)),
         "phone": F.filter(spans_of(text, PHONE), lambda s: length(s).between(8, 15)),
-        "iban": scored(text, F.filter(spans_of(text, IBAN), lambda s: passes_mod_97(s["value"])), "iban"),
+        "iban": scored(text, ibans_of(text), "iban"),
         "national_phone": scored(text, spans_of(text, NATIONAL_PHONE), "national_phone"),
     }
     # A generator keeps the optimizer from repeating the searches for each later use.

@@ -145,6 +145,25 @@ def test_weak_personal_data_needs_checks_and_context(spark):
     assert dict(found.collect()) == {0: "iban:5:32", 1: "", 2: "national_phone:5:19", 3: ""}
 
 
+def test_ibans_end_before_what_follows(spark):
+    # Sample numbers from the IBAN format's documentation, no real accounts.
+    ibans = [
+        "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874",
+        "SE45 5000 0000 0583 9825 7466", "NO93 8601 1117 947", "KZ86 125K ZT50 0410 0100", "DE89 3704 0044 0532 0130 00",
+    ]
+    texts, want = [], []
+    for iban in (*ibans, *(i.replace(" ", "") for i in ibans)):
+        for behind in ("", ".", " BIC", " BIC X", " 2026 EUR", " BANK", " BANKING", " BIC code", " 1234 5678 AB", "\n12"):
+            texts.append(f"é🙂 to {iban}{behind}")
+            want.append(f"iban:6:{6 + len(iban)}")
+    texts.append(" ".join(ibans))
+    starts = [sum(len(i) + 1 for i in ibans[:k]) for k in range(len(ibans))]
+    want.append(",".join(f"iban:{a}:{a + len(i)}" for a, i in zip(starts, ibans, strict=True)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(personal_data.find_personal_data(docs).select("doc_id", personal_data.span_list(F.col("found"), ("iban",))).collect())
+    assert [(t, got[k]) for k, t in enumerate(texts)] == list(zip(texts, want, strict=True))
+
+
 def brute_nearest(vectors: dict[int, np.ndarray], k: int) -> dict[int, list]:
     out = {}
     for q in (i for i in vectors if i % 50 == 0):
