@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality from its text; a fifth of the labels is held out of the fit."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     labels = _read(spark, data_dir, "labels").select("doc_id", "quality").where(~_held_out(5, 0))
-    scored = quality.score_quality(docs, quality.fit_quality(docs.join(labels, "doc_id")))
+    scored = quality.score_quality(docs, quality.fit_quality(quality.with_text_hash(docs).join(labels, "doc_id")))
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 

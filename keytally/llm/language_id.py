@@ -152,15 +152,18 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of rows with ``text`` and ``lang``.
 
-    Per language about ``SAMPLE_TEXTS`` texts, picked by a hash of the text.
+    Per language about ``SAMPLE_TEXTS`` different texts, picked by their hash.
+    Copies of a text count once.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         f"text is not null and lang is not null and length(text) <= {SAMPLE_CHARS}"
     )
-    counts = labelled.groupBy("lang").count().withColumnRenamed("lang", "name")
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    counts = labelled.select("lang", "hash").distinct().groupBy("lang").count().withColumnRenamed("lang", "name")
+    place = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
     # One row for each language, of which the model holds a column anyway.
-    rows = labelled.join(F.broadcast(counts), F.col("lang") == F.col("name")).where(place * F.col("count") < SAMPLE_TEXTS).select("lang", "text").collect()
+    picked = labelled.join(F.broadcast(counts), F.col("lang") == F.col("name")).where(place * F.col("count") < SAMPLE_TEXTS)
+    rows = picked.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text").collect()
     samples: dict[str, list[str]] = {}
     for lang, text in sorted(rows):
         samples.setdefault(lang, []).append(text)

@@ -111,7 +111,7 @@ def _gradient(texts: list[bytes], labels: np.ndarray, net: Network) -> Network:
     return Network(embed, filters.T, to_pooled.sum(0), pooled.T @ to_hidden, to_hidden.sum(0), hidden.T @ miss, miss.sum(keepdims=True))
 
 
-def fit(texts: list[str], labels: list[int]) -> Network:
+def fit(texts: list[str], labels: list[float]) -> Network:
     """Train by Adam over whole texts."""
     data, labels = [t.encode("utf-8", "replace") for t in texts], np.array(labels, np.float32)
     if not len(data):
@@ -155,14 +155,27 @@ def score_texts(texts: list[str | None], net: Network) -> np.ndarray:
     return _head(pooled, net)[0].astype(np.float64) if len(data) else np.zeros(0)
 
 
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``text_hash`` by which :func:`fit_quality` picks texts.
+
+    Added before labels are joined, it keeps whole texts out of that join's shuffle.
+    """
+    return docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
+
+
 def fit_quality(labelled: DataFrame) -> Network:
-    """Fit on a bounded sample of rows with ``text`` and ``quality`` 0 or 1."""
-    labelled = labelled.select(F.col("text").cast("string"), F.col("quality").cast("int")).where(
+    """Fit on a bounded sample of rows with ``text`` and ``quality`` 0 or 1.
+
+    Copies of a text count once, with the mean of their labels.
+    """
+    labelled = labelled if "text_hash" in labelled.columns else with_text_hash(labelled)
+    labelled = labelled.select(F.col("text").cast("string"), F.col("quality").cast("int"), "text_hash").where(
         f"text is not null and quality in (0, 1) and length(text) <= {SAMPLE_CHARS}"
     )
-    count = max(1, labelled.count())
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    rows = sorted(labelled.where(place * count < SAMPLE_TEXTS).collect())
+    count = labelled.select("text_hash").distinct().count()
+    place = F.pmod("text_hash", F.lit(1 << 30)) / float(1 << 30)
+    picked = labelled.where(place * count < SAMPLE_TEXTS).groupBy("text_hash")
+    rows = sorted(picked.agg(F.min("text").alias("text"), F.avg("quality").alias("quality")).select("text", "quality").collect())
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
 

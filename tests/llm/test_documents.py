@@ -174,6 +174,24 @@ def test_languages_of_held_out_texts(spark, odd_rows):
     assert {r.lang_pred for r in language_id.predict_languages(docs, none).collect()} == {"und"}
 
 
+def test_samples_hold_each_text_once(spark, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 20)
+    monkeypatch.setattr(quality, "SAMPLE_TEXTS", 20)
+    monkeypatch.setattr(language_id, "fit", lambda samples: seen.update(samples))
+    monkeypatch.setattr(quality, "fit", lambda texts, labels: seen.update(quality=list(zip(texts, labels, strict=True))))
+    copied = [(f"copied {k % 3}", "aa", int(k % 3 == 0 or k % 2)) for k in range(3000)]
+    rows = [*copied, *((f"text {k}", "bb", 1) for k in range(400))]
+    labelled = spark.createDataFrame(rows, "text string, lang string, quality int")
+    language_id.fit_languages(labelled)
+    assert seen["aa"] == ["copied 0", "copied 1", "copied 2"]
+    assert 5 <= len(seen["bb"]) == len(set(seen["bb"])) <= 50
+    quality.fit_quality(labelled)
+    assert 5 <= len(seen["quality"]) == len(dict(seen["quality"])) <= 50
+    quality.fit_quality(labelled.where("lang = 'aa'"))
+    assert seen["quality"] == [("copied 0", 1.0), ("copied 1", 0.5), ("copied 2", 0.5)]
+
+
 def test_code_lengths_do_not_depend_on_neighbours():
     model = language_id.fit({"aa": ["abc abd abe " * 40], "bb": ["xyz xya xyb " * 40]})
     texts = ["abc", "", "xyz xyz", "ab"]
