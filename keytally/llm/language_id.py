@@ -188,13 +188,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """``docs`` whose language is known with a score of at least ``least``."""
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without those that are ``und``.
+
+    The score doesn't matter: a clean text of a few words can fit several languages equally well.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, scores = identify(batch.column("text").to_pylist(), shared.value)
-            yield batch.filter(pa.array([name != UNKNOWN and s >= least for name, s in zip(found, scores, strict=True)], pa.bool_()))
+            found, _ = identify(batch.column("text").to_pylist(), shared.value)
+            yield batch.filter(pa.array([name != UNKNOWN for name in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

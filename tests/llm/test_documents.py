@@ -174,6 +174,12 @@ def test_languages_of_held_out_texts(spark, odd_rows):
     assert {r.lang_pred for r in language_id.predict_languages(docs, none).collect()} == {"und"}
 
 
+def test_texts_that_fit_several_languages_are_kept(spark):
+    model = language_id.fit({name: ["abc abd abe " * 40] for name in ("aa", "bb", "cc")})
+    docs = spark.createDataFrame([(1, "abc"), (2, "12"), (3, None)], "doc_id long, text string")
+    assert [r.doc_id for r in language_id.keep_identified(docs, model).collect()] == [1]
+
+
 def test_samples_hold_each_text_once(spark, monkeypatch):
     seen = {}
     monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 20)
