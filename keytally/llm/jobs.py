@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from keytally.llm import (
     decontamination,
+    fill_in_middle,
+    filter_audit,
     language_id,
     main_text,
     mixing,
@@ -18,6 +20,7 @@ from keytally.llm import (
     quality,
     token_files,
     url_rules,
+    vector_groups,
 )
 from keytally.session import table_path
 
@@ -116,3 +119,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, and the one that each keeps."""
     return near_duplicates.near_duplicate_components(_read(spark, data_dir, "documents"), SIMILAR_PERCENT)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of them."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("part"))
+    return filter_audit.audit_filters(docs, _read(spark, data_dir, "labels"))
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle text; return its cuts and checksums."""
+    cut = fill_in_middle.fill_in_middle(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    own = fill_in_middle.restored(F.col("text"), F.col("form"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("text")).alias("output_sha256"), digest(own).alias("restored_sha256"),
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, and the one that each keeps."""
+    return vector_groups.near_duplicate_vectors(_read(spark, data_dir, "embeddings"), least=0.95)
