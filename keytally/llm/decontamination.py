@@ -118,11 +118,12 @@ def find_items(column: pa.Array, index: ItemIndex, percent: int) -> Iterator[tup
 
 
 def _blocks(items: DataFrame) -> Iterator[ItemIndex]:
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    """The items' different texts in blocks; an item's id there is its text's hash."""
+    texts = items.select(F.col("text").cast("string").alias("text")).where("text is not null").distinct()
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-chars // BLOCK_CHARS)
     for k in range(count):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k).collect()
+        rows = texts.select(F.xxhash64("text").alias("hash"), "text").where(F.pmod("hash", F.lit(count)) == k).collect()
         yield build_index([r[0] for r in rows], [r[1] for r in rows])
 
 
@@ -132,7 +133,7 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> Dat
     Columns: ``doc_id``, ``item_id``, ``n_shared`` and ``n_shingles`` (of the item).
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, item_id long, n_shared long, n_shingles long"
+    schema = "doc_id long, text_hash long, n_shared long, n_shingles long"
 
     def matches(index: ItemIndex):
         shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -148,7 +149,7 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> Dat
                         pa.array([n for _, _, n in rows], pa.int64()),
                         pa.array([len(index.sets[i]) for _, i, _ in rows], pa.int64()),
                     ],
-                    names=["doc_id", "item_id", "n_shared", "n_shingles"],
+                    names=["doc_id", "text_hash", "n_shared", "n_shingles"],
                 )
 
         return run
@@ -156,7 +157,8 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> Dat
     out = docs.sparkSession.createDataFrame([], schema)
     for index in _blocks(items):
         out = out.unionByName(docs.mapInArrow(matches(index), schema))
-    return out
+    ids = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    return out.join(ids, "text_hash").select("doc_id", "item_id", "n_shared", "n_shingles")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:

@@ -114,14 +114,19 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(languages, symbols.astype(np.int32), table.ravel() * np.int32(width), bits)
 
 
-def code_lengths(texts: list[str], model: LanguageModel) -> np.ndarray:
-    """Bits that each language needs for each text."""
-    data, bounds = _prepared(texts)
+def _bits(data: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Bits per language of each byte but the first ``DEPTH``, which are only context."""
     symbols = model.symbols[data]
     state = np.zeros(len(data) - DEPTH, np.int32)
     for k in range(1, DEPTH + 1):
         state = model.children[state + symbols[DEPTH - k : len(data) - k]]
-    bits = model.bits[state + symbols[DEPTH:]]
+    return model.bits[state + symbols[DEPTH:]]
+
+
+def code_lengths(texts: list[str], model: LanguageModel) -> np.ndarray:
+    """Bits that each language needs for each text."""
+    data, bounds = _prepared(texts)
+    bits = _bits(data, model)
     edges = np.r_[bounds[:-1] - DEPTH]
     bits = np.concatenate([bits, np.zeros((1, bits.shape[1]), np.float32)])
     sums = np.add.reduceat(bits, edges, axis=0, dtype=np.float64)[::2]
@@ -129,6 +134,12 @@ def code_lengths(texts: list[str], model: LanguageModel) -> np.ndarray:
     return sums
 
 
+def long_code_lengths(text: str, model: LanguageModel, most: int) -> np.ndarray:
+    """The same for one text of any length, in slices that overlap by the context."""
+    data, _ = _prepared([text])
+    return sum(_bits(data[k : k + DEPTH + most], model).sum(0, dtype=np.float64) for k in range(0, len(data) - DEPTH, most))
+
+
 def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
     """The language of each text and a score from 0 to 1."""
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -140,7 +151,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
             held += len(texts[rows[end]])
             end += 1
         part, rows = rows[:end], rows[end:]
-        bits = code_lengths([texts[i] for i in part], model)
+        bits = code_lengths([texts[i] for i in part], model) if held <= most else long_code_lengths(texts[part[0]], model, most)[None]
         size = np.array([len(texts[i]) for i in part])
         more = (bits - bits.min(1, keepdims=True)) * np.minimum(1, EVIDENCE_BYTES / size)[:, None]
         scores[part] = 1 / np.exp2(-more).sum(1)

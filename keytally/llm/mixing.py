@@ -140,8 +140,8 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: float = 2.0, least: int = 1) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it.
 
-    Rows that share an id and a size are taken equally often on average; rows
-    without an id can't be matched with their copies and stay once.
+    Rows that share an id are all taken as often as the one of them that the mix
+    takes most.  Rows without an id can't be told apart and stay once.
     """
     plan = mix_sources(docs, weights, share, most, least).where("doc_id is not null")
     plan = plan.groupBy("doc_id").agg(F.max("copies").alias("copies"))

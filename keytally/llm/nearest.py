@@ -15,12 +15,14 @@ goes with the distance found to those other blocks whose bounds pass the test.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite parts
 take no part; only vectors of equal length are compared.  Equal vectors are
-indexed once with their smallest ids, as no more can be among the nearest.
+indexed once with their smallest ids, as no more can be among the nearest.  Of
+several vectors under one query id, the smallest one asks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,8 @@ BLOCK_ROWS = 8_192
 LEAF_ROWS = 128
 #: The top of the tree is fitted on about so many rows.
 SAMPLE_ROWS = 20_000
-QUERY_ROWS = 4_096
+#: Queries that search a block together; more of them search copies of it.
+QUERY_ROWS = 32_768
 
 
 def chi_square_quantile(p: float, freedom: int = PROJECTED) -> float:
@@ -56,9 +59,21 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
+@lru_cache(16)
+def _factors(size: int) -> np.ndarray:
+    return np.random.Generator(np.random.PCG64(size)).normal(size=(size, PROJECTED))
+
+
 def project(vectors: np.ndarray) -> np.ndarray:
-    factors = np.random.Generator(np.random.PCG64(vectors.shape[1])).normal(size=(vectors.shape[1], PROJECTED))
-    return _unit(vectors) @ factors
+    return _unit(vectors) @ _factors(vectors.shape[1])
+
+
+def project_all(column: pd.Series) -> np.ndarray:
+    """Projected points of vectors of any lengths."""
+    points, lengths = np.empty((len(column), PROJECTED)), column.map(len).to_numpy()
+    for size in np.unique(lengths):
+        points[lengths == size] = project(_matrix(column[lengths == size]))
+    return points
 
 
 def split(points: np.ndarray, most: int) -> list[np.ndarray]:
@@ -151,6 +166,25 @@ def _place(points: np.ndarray, node) -> np.ndarray:
     return out
 
 
+def search_groups(rows: DataFrame, queries: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Blocks and their queries by ``group``.
+
+    A block is repeated only where more than ``QUERY_ROWS`` queries search it,
+    and left out where none does.
+    """
+    groups = queries.groupBy(*key).agg(F.ceil(F.count("*") / QUERY_ROWS).alias("groups"))
+    copies = rows.join(groups, key).withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+    return copies.drop("groups"), queries.join(groups, key).withColumn("group", F.pmod(F.xxhash64("vec_id"), "groups")).drop("groups")
+
+
+def _searched(rows: DataFrame, queries: DataFrame, key: list[str], k: int, limit: float) -> DataFrame:
+    """The best of each query in the blocks it searches."""
+    copies, asking = search_groups(rows, queries, key)
+    by = [*key, "group"]
+    asking = asking.toDF(*asking.columns)
+    return copies.groupBy(*by).cogroup(asking.groupBy(*by)).applyInPandas(_search(k, limit), "query_id long, vec_id long, score double")
+
+
 def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """The ``k`` rows with the largest cosine to each row that ``is_query`` picks.
 
@@ -185,16 +219,11 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     key = ["size", "cell", "block"]
     rows = rows.join(blocks, ["size", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
 
-    queries = good.where(is_query).dropDuplicates(["vec_id"])
+    queries = good.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     queries = materialize(queries.withColumn("cell", cell("embedding")).withColumn("size", F.size("embedding")), "queries")
-    # Queries come in groups of bounded size, each with its own copy of a block.
-    groups = max(1, -(-queries.count() // QUERY_ROWS))
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")
-    copies = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"))
-    schema, by = "query_id long, vec_id long, score double", [*key, "group"]
-
-    home = queries.select("*", F.lit(0).cast("long").alias("block"), group, F.lit(4.0).alias("bound"))
-    first = materialize(copies.groupBy(*by).cogroup(home.groupBy(*by)).applyInPandas(_search(k, limit), schema), "first_neighbours")
+
+    home = queries.select("*", F.lit(0).cast("long").alias("block"), F.lit(4.0).alias("bound"))
+    first = materialize(_searched(rows, home, key, k, limit), "first_neighbours")
     bounds = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("score")).select(
         F.col("query_id").alias("vec_id"), F.when(F.col("n") == k, F.greatest(F.lit(0.0), 2 - 2 * F.col("score")) + 1e-12).alias("bound")
     )
@@ -206,7 +235,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.to_pandas()
-            points = np.array([project(np.array([v], np.float64))[0] for v in own["embedding"]]).reshape(-1, PROJECTED)
+            points = project_all(own["embedding"])
             for box in shared.value:
                 gap = np.maximum(0, np.maximum(np.array(box["low"]) - points, points - np.array(box["high"])))
                 near = (gap * gap).sum(1) <= limit * own["bound"].to_numpy()
@@ -216,8 +245,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
                     there = [pa.array(np.full(picked.num_rows, box[c], np.int64)) for c in ("cell", "block")]
                     yield pa.RecordBatch.from_arrays([*(picked.column(c) for c in ("vec_id", "embedding", "bound", "size")), *there], names=["vec_id", "embedding", "bound", "size", "cell", "block"])
 
-    visits = asked.mapInArrow(visit, "vec_id long, embedding array<double>, bound double, size int, cell long, block long").select("*", group)
-    more = copies.groupBy(*by).cogroup(visits.groupBy(*by)).applyInPandas(_search(k, limit), schema)
+    visits = materialize(asked.mapInArrow(visit, "vec_id long, embedding array<double>, bound double, size int, cell long, block long"), "visits")
+    more = _searched(rows, visits, key, k, limit)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     found = first.unionByName(more).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return found.select("query_id", "rank", "vec_id", "score")
@@ -228,9 +257,8 @@ def _boxes(rows: DataFrame, key: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch.column("embedding").to_pylist()
-            points = [project(np.array([v]))[0] for v in vectors]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in key), pa.array(points, pa.list_(pa.float64()))], names=[*key, "point"])
+            points = project_all(batch.column("embedding").to_pandas())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in key), pa.array(list(points), pa.list_(pa.float64()))], names=[*key, "point"])
 
     points = rows.select(*key, "embedding").mapInArrow(run, "size int, cell long, block long, point array<double>")
     bounds = lambda f: F.array(*(f(F.col("point")[i]) for i in range(PROJECTED)))

@@ -58,6 +58,8 @@ def _repeated(codes: np.ndarray, room: np.ndarray) -> np.ndarray:
     out = np.zeros(len(codes), bool)
     for back in range(2, BACK + 1):
         out[back:] |= runs[back:] == runs[:-back]
+    # A run that would reach beyond its text is none.
+    out[(np.cumsum(room)[:, None] - np.arange(1, RUN)).ravel()] = False
     return out.astype(np.float32)
 
 
@@ -142,12 +144,13 @@ def score_texts(texts: list[str | None], net: Network) -> np.ndarray:
             held += len(data[end])
             end += 1
         if held > SLICE_BYTES:
-            # A very long text goes through in pieces, each with the bytes before it.
-            step, best = SLICE_BYTES // STEP * STEP, []
+            # A very long text goes through in pieces, each with the bytes before and behind it that its chunks depend on.
+            step, best, text = SLICE_BYTES // STEP * STEP, [], data[low]
             for k in range(0, max(1, held - WIDTH + STEP), step):
                 before = min(k, BACK)
-                chunks, repeats, first = _chunks([data[low][k - before : k + step + WIDTH - STEP]])
-                best.append(_pooled(chunks[before // STEP :], repeats[before // STEP :], first, net)[0][0])
+                chunks, repeats, _ = _chunks([text[k - before : k + step + WIDTH + RUN]])
+                own = slice(before // STEP, (before + step) // STEP)
+                best.append(_pooled(chunks[own], repeats[own], np.zeros(1, np.int64), net)[0][0])
             pooled[low] = np.max(best, axis=0)
         else:
             pooled[low:end] = _pooled(*_chunks(data[low:end]), net)[0]
