@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.llm.links import component_labels
+from keytally.llm.links import component_labels, join_busy
 from keytally.llm.words import mix, shingle_sets
 from keytally.session import materialize
 
@@ -161,9 +161,9 @@ def _verified(percent: int):
 def _links(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
     """The pairs that are similar, by posterior bounds and then on full sets."""
     signs = profiles.select("doc_id", "signature")
-    signed = pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b")
+    signed = join_busy(join_busy(pairs, signs.toDF("a", "sign_a"), "a", "b"), signs.toDF("b", "sign_b"), "b", "a")
     likely = materialize(signed.mapInArrow(_likely(percent, miss), "a long, b long"), "likely_pairs")
-    full = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    full = join_busy(join_busy(likely, sets.toDF("a", "set_a"), "a", "b"), sets.toDF("b", "set_b"), "b", "a")
     return materialize(full.mapInArrow(_verified(percent), "a long, b long"), "near_links")
 
 

@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keytally.llm import decontamination, jobs, language_id, mixing, near_duplicates, quality, token_files
+from keytally.functions import joins
+from keytally.llm import decontamination, jobs, language_id, links, mixing, near_duplicates, quality, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -83,6 +84,20 @@ def test_components_equal_brute_force(spark, percent):
     assert all(r.n_shingles == len(shingles(texts[i])) and r.kept == (want[i] == i) for i, r in got.items())
 
 
+def test_a_busy_document_is_joined_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(links, "BUSY_PAIRS", 20)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "PARTS", 8)
+    pairs = spark.createDataFrame([*((0, k) for k in range(1, 500)), (3, 4), (3, 5)], "a long, b long")
+    table = spark.createDataFrame([(k, f"n{k}") for k in range(600)], "a long, name string")
+    found = links.join_busy(pairs, table, "a", "b")
+    assert sorted(map(tuple, found.select("a", "b", "name").collect())) == sorted((a, b, f"n{a}") for a, b in map(tuple, pairs.collect()))
+    texts = dict(enumerate(near_copies(random.Random(9), 2, 80)))
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], SCHEMA)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs, 80).collect()}
+    assert got == brute_components(texts, 80)
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_rows):
     docs = spark.createDataFrame(odd_rows, SCHEMA).withColumn("component_id", F.lit("own")).withColumn("n", F.lit(1))
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()}
