@@ -32,12 +32,14 @@ def start_positions(log: DataFrame, start: Column) -> DataFrame:
     ``start_offset`` is the smallest offset published at or after ``start``
     (null when there is none); ``skipped`` counts the distinct offsets before
     it (all of them when it is null).  ``published_at`` never falls as offsets
-    rise, so these are the ones published before ``start``.
+    rise, so these are the ones published before ``start``.  ``next_offset`` is
+    where the stream goes on: the start offset, or the end of the partition.
     """
     earlier = F.col("published_at") < start
     return log.groupBy("partition").agg(
         F.min(F.when(~earlier, F.col("offset"))).alias("start_offset"),
         F.count_distinct(F.when(earlier, F.col("offset"))).alias("skipped"),
+        F.coalesce(F.min(F.when(~earlier, F.col("offset"))), F.max("offset") + 1).alias("next_offset"),
     )
 
 

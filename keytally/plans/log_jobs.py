@@ -16,6 +16,7 @@ from keytally.functions.text import TOPIC_LABEL, trace_line
 from keytally.operators import audit, changelog, keyed, reduce, reports
 from keytally.session import materialize, new_work_dir, table_path
 from keytally.sources import log as L
+from keytally.streaming import source
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_state_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct names the state will hold."""
-    return reports.estimate_keys(_records(spark, data_dir))
+    return reports.estimate_keys(_landed_purchases(spark, data_dir))
 
 
 def mixed_currency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def mixed_currency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backward_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names whose kept timestamp is older than one of their records."""
-    return reports.backward_timestamps(_records(spark, data_dir))
+    return reports.backward_timestamps(_landed_purchases(spark, data_dir))
 
 
 def changelog_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +159,11 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition: where the stream starts on first start, saved beside
-    the stream's checkpoints and returned read back."""
-    positions = audit.start_positions(_log(spark, data_dir), audit.first_start(_runs(spark, data_dir)))
-    path = os.path.join(new_work_dir(spark, "start_positions"), "start_positions")
-    positions.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Per partition: where a stream starts on first start, saved where that
+    job's streams and rebuilds look for it, and returned read back."""
+    work = new_work_dir(spark, "start_positions")
+    source.save_positions(audit.start_positions(_log(spark, data_dir), audit.first_start(_runs(spark, data_dir))), work)
+    return spark.read.parquet(source.positions_path(work)).drop("next_offset")
 
 
 def downtime_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

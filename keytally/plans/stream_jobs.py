@@ -3,7 +3,7 @@
 Each job runs its stream until everything available is consumed
 (``availableNow``), then returns what a reader sees afterwards as a batch
 DataFrame: the store, the sink folder or the change rows.  Work folders
-(checkpoints, tables, start marks) live under the session's shared work
+(checkpoints, tables, start positions) live under the session's shared work
 folder.
 """
 
@@ -21,6 +21,7 @@ from keytally.session import new_work_dir, table_path
 from keytally.streaming import ingest
 from keytally.streaming import live
 from keytally.streaming import source as src
+from keytally.streaming.records import decoded_stream
 from keytally.streaming.table import in_few_files, named_table, named_table_folder
 
 
@@ -29,8 +30,10 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.log_stream(spark, src.stored_table(data_dir, "purchase_log"))
 
 
-def _first_start_us(spark: SparkSession, data_dir: str) -> int:
-    return src.first_start_us(spark.read.parquet(table_path(data_dir, "app_runs")))
+def _from_first_start(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """The landed topic from where the job in ``work`` first started."""
+    first = src.first_start_us(spark.read.parquet(table_path(data_dir, "app_runs")))
+    return src.from_positions(_landed(spark, data_dir), src.start_positions(spark, work, src.stored_table(data_dir, "purchase_log"), first))
 
 
 def _drain(query) -> None:
@@ -40,7 +43,7 @@ def _drain(query) -> None:
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded purchases streamed from the topic, as landed in a sink."""
     work = new_work_dir(spark, "stream_source")
-    records = live.decoded_stream(_landed(spark, data_dir))
+    records = decoded_stream(_landed(spark, data_dir))
     _drain(
         records.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
@@ -53,8 +56,7 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded purchases published at or after the first start, streamed."""
     work = new_work_dir(spark, "stream_from_latest")
-    mark = src.start_mark(spark, src.mark_path(work), _first_start_us(spark, data_dir))
-    records = live.decoded_stream(src.from_mark(_landed(spark, data_dir), mark))
+    records = decoded_stream(_from_first_start(spark, data_dir, work))
     _drain(
         records.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
@@ -65,13 +67,12 @@ def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_totals(spark: SparkSession, data_dir: str, job: str, from_first_start: bool,
-                trace: bool) -> live.LiveTotalsJob:
+                trace: bool, table_folder: str | None = None) -> live.LiveTotalsJob:
     work = new_work_dir(spark, job)
     landed = _landed(spark, data_dir)
     if from_first_start:
-        mark = src.start_mark(spark, src.mark_path(work), _first_start_us(spark, data_dir))
-        landed = src.from_mark(landed, mark)
-    totals = live.LiveTotalsJob(folder=work, trace_inputs=trace)
+        landed = _from_first_start(spark, data_dir, work)
+    totals = live.LiveTotalsJob(folder=work, trace_inputs=trace, table_folder=table_folder)
     totals.run_available(spark, landed)
     return totals
 
@@ -83,9 +84,10 @@ def stream_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's totals table as readers see it: ``(key, value)``."""
-    totals = _run_totals(spark, data_dir, "materialize_table", from_first_start=False, trace=False)
-    return totals.store(spark).current().select("key", "value")
+    """The totals that a stream keeps under a table name, read back by that name."""
+    table = f"purchases_groups_store_{uuid.uuid4().hex}"
+    _run_totals(spark, data_dir, "materialize_table", False, False, named_table(spark, table).path)
+    return named_table(spark, table).current().select("key", "value")
 
 
 def group_purchases_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,22 +96,20 @@ def group_purchases_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.project_values(totals.store(spark).current())
 
 
-def rebuild_store(spark: SparkSession, landed: DataFrame, mark_file: str, folder: str
-                  ) -> live.LiveTotalsJob:
+def rebuild_store(spark: SparkSession, landed: DataFrame, job_dir: str, folder: str) -> live.LiveTotalsJob:
     """Rebuild a totals table from the topic with fresh state into ``folder``,
-    starting from the saved start mark of the job it replaces."""
-    mark = src.start_mark(spark, mark_file)
+    starting from the saved start positions of the job it replaces."""
     rebuilt = live.LiveTotalsJob(folder=folder, trace_inputs=False)
-    rebuilt.run_available(spark, src.from_mark(landed, mark))
+    rebuilt.run_available(spark, src.from_positions(landed, src.start_positions(spark, job_dir)))
     return rebuilt
 
 
 def rebuild_group_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the live job's table into a new location with new state, from
-    the mark that the job saved on its first start; return the rebuilt table."""
+    the positions that the job saved on its first start; return the rebuilt table."""
     work = new_work_dir(spark, "rebuild_group_store")
-    src.start_mark(spark, src.mark_path(work), _first_start_us(spark, data_dir))
-    rebuilt = rebuild_store(spark, _landed(spark, data_dir), src.mark_path(work), os.path.join(work, "rebuilt"))
+    _from_first_start(spark, data_dir, work)
+    rebuilt = rebuild_store(spark, _landed(spark, data_dir), work, os.path.join(work, "rebuilt"))
     return keyed.project_values(rebuilt.store(spark).current())
 
 
@@ -134,7 +134,7 @@ def run_dataflow(spark: SparkSession, landed: DataFrame,
     it, or wait with ``awaitTermination()``.
     """
     live.use_rocksdb_state(spark)
-    rows = dataflow(live.decoded_stream(landed, carry=("published_at",)))
+    rows = dataflow(decoded_stream(landed, carry=("published_at",)))
     key = "key" if "key" in rows.columns else "name"
     value_columns = [c for c in rows.columns if c != "key"]
     writer = named_table(spark, table)

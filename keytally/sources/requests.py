@@ -41,11 +41,6 @@ BAD_FIELD = "bad_field"
 
 ELEMENTS_AS_TEXT = "ARRAY<STRING>"
 
-# Streams, which can't count earlier elements, pack positions within one request
-# into the low bits of a published seq; there a request may hold up to this many.
-POSITION_BITS = 20
-
-
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Read request batches from Parquet (spread over the cores when the
     files give fewer splits than that)."""
@@ -179,19 +174,6 @@ def record_json() -> Column:
     return J.purchase_json(*map(F.col, PURCHASE_FIELDS), keep_nulls=False)
 
 
-def arrival_seq(base: Column | int = 0) -> Column:
-    """A seq that is unique and rises with ``(request_seq, pos)``.
-
-    Fails the task for a request holding more than ``2**POSITION_BITS``
-    elements rather than reuse a seq.
-    """
-    base = F.lit(base) if isinstance(base, int) else base
-    packed = F.shiftleft(F.col("request_seq"), POSITION_BITS) + F.col("pos")
-    return F.when(
-        F.col("pos") < F.lit(1 << POSITION_BITS), base + packed
-    ).otherwise(F.raise_error(F.lit("request holds too many elements to number")))
-
-
 def unknown_fields(requests: DataFrame) -> DataFrame:
     """Top-level fields of accepted elements that the record type ignores.
 

@@ -6,8 +6,7 @@ either.  A whole request batch goes to one partition: the one of its key, or
 with a null key any, as a producer's sticky partitioner sends it.
 
 ``number`` gives a batch of records the positions behind those already there,
-without gaps.  The stateless :func:`as_topic_records` serves streams; there
-``offset`` equals ``seq``.
+without gaps.
 
 With a Kafka connector on the classpath, ``publish_kafka`` writes the same
 ``key``/``value`` columns to a real topic.
@@ -25,19 +24,6 @@ from keytally.schema import LOG_STRUCT
 NUMBERED_STRUCT = StructType([StructField("request_seq", LongType()), StructField("pos", IntegerType()), *LOG_STRUCT])
 
 
-def as_topic_records(records: DataFrame, partitions: int, *keep: str) -> DataFrame:
-    """Give ``(request_seq, seq, key, value)`` rows their topic coordinates."""
-    return records.select(
-        *keep,
-        "seq",
-        F.pmod(F.col("request_seq"), F.lit(partitions)).cast("int").alias("partition"),
-        F.col("seq").alias("offset"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value"),
-        F.current_timestamp().alias("published_at"),
-    )
-
-
 def new_topic(partitions: int) -> dict[int, tuple[int, int]]:
     """The ends of an empty topic."""
     return {p: (-1, -1) for p in range(partitions)}

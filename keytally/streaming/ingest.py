@@ -1,12 +1,15 @@
 """Continuous ingest: request batches in, topic records out.
 
-Stateless per request: validation, binding and numbering are narrow
-projections, so the stream needs no state.  One query parses each body once and
-writes one file topic.  Its sink commits each micro-batch exactly once, so a
-restart neither skips nor repeats a request.  A refused request publishes
-nothing; it leaves one row in the same files that has a ``reason`` and no
-``seq``, which :func:`published_stream` and :func:`published` leave out and
-:func:`refused` reports.
+Stateless per request: validation and binding are narrow projections, so the
+stream needs no state.  One query parses each body once and writes one file
+topic.  Its sink commits each micro-batch exactly once, so a restart neither
+skips nor repeats a request.  A refused request publishes nothing; it leaves one
+row in the same files that has a ``reason`` and no ``pos``, which
+:func:`published_stream` and :func:`published` leave out and :func:`refused` reports.
+
+A record's place in the order of arrival is ``(request_seq, pos)``, whatever the
+ids' size and however many elements a request has.  Readers that need one number
+for it get it from :func:`published`.
 """
 
 from __future__ import annotations
@@ -19,30 +22,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytally.sources import requests as R
 from keytally.sources import topic as T
-from keytally.streaming import source as src
 
+INGESTED = "request_seq BIGINT, pos INT, received_at TIMESTAMP, reason STRING, key STRING, value STRING, published_at TIMESTAMP"
+PARTITIONS = 2
 
-def ingested(requests: DataFrame, partitions: int = 2, base_seq: int = 0) -> DataFrame:
+
+def ingested(requests: DataFrame) -> DataFrame:
     """A topic record for each accepted element, and a row for each refused request."""
     rows = R.classify(requests).select(
         "request_seq", "received_at", "reason", F.posexplode_outer(R.accepted_elements()).alias("pos", "e")
     ).where("pos is not null or reason is not null")
-    bound = rows.select("request_seq", "pos", "reason", *R.bind_element(F.col("e"), F.col("received_at")))
-    accepted = F.col("pos").isNotNull()
-    records = bound.select(
-        "request_seq", "pos", "reason",
-        F.when(accepted, R.arrival_seq(base_seq)).alias("seq"),
-        F.lit(None).cast("string").alias("key"),
-        F.when(accepted, R.record_json()).alias("value"),
+    bound = rows.select("request_seq", "pos", "received_at", "reason", *R.bind_element(F.col("e"), F.col("received_at")))
+    return bound.select(
+        "request_seq", F.col("pos").cast("int").alias("pos"), "received_at", "reason", F.lit(None).cast("string").alias("key"),
+        F.when(F.col("pos").isNotNull(), R.record_json()).alias("value"), F.current_timestamp().alias("published_at"),
     )
-    return T.as_topic_records(records, partitions, "request_seq", "pos", "reason")
 
 
-def start_ingest(requests: DataFrame, folder: str, partitions: int = 2, base_seq: int = 0,
-                 trigger: dict | None = None) -> StreamingQuery:
+def start_ingest(requests: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
     """Start appending accepted purchases of a request stream to the topic in ``folder``."""
     return (
-        ingested(requests, partitions, base_seq)
+        ingested(requests)
         .writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(folder, "checkpoints", "ingest"))
         .trigger(**(trigger or {"availableNow": True}))
@@ -55,15 +55,19 @@ def _topic(folder: str) -> str:
 
 
 def published_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The published records as a landed topic stream."""
-    return src.log_stream(spark, _topic(folder)).where("seq is not null")
+    """The published records as a stream."""
+    return spark.readStream.schema(INGESTED).parquet(_topic(folder)).where("pos is not null")
 
 
 def published(spark: SparkSession, folder: str) -> DataFrame:
-    """``(request_seq, pos, seq, key, value)`` of every published record."""
-    return spark.read.parquet(_topic(folder)).where("seq is not null").select("request_seq", "pos", "seq", "key", "value")
+    """``(request_seq, pos, seq, key, value)`` of every published record.
+
+    ``seq`` counts the records in order of arrival.
+    """
+    records = spark.read.schema(INGESTED).parquet(_topic(folder)).where("pos is not null")
+    return T.number(records, T.new_topic(PARTITIONS)).select("request_seq", "pos", "seq", "key", "value")
 
 
 def refused(spark: SparkSession, folder: str) -> DataFrame:
     """The refused requests with the reason."""
-    return spark.read.parquet(_topic(folder)).where("reason is not null").select("request_seq", "reason")
+    return spark.read.schema(INGESTED).parquet(_topic(folder)).where("reason is not null").select("request_seq", "reason")

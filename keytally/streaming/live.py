@@ -1,27 +1,25 @@
 """The live totals job: topic stream in, per-name totals out.
 
-One logical plan, planned by Catalyst per micro-batch::
+A first stream writes the distinct, decoded records
+(:mod:`keytally.streaming.records`).  The totals are a second one over them::
 
-    landed records -> decode (fails on a bad value) -> drop redelivered
-    copies (seq) -> drop null names -> groupBy(name) min_by/sum/max_by
+    decoded records -> drop null names -> groupBy(name) min_by/sum/max_by
     -> update mode -> foreachBatch: store rows + commit, change rows,
        table trace lines
 
+The input trace (one line per re-keyed record) reads the same decoded records.
+
 The aggregation keeps unbounded state (no watermark, no TTL): no record is
 ever late, and totals accumulate for ever.  State lives in the checkpoint
 (RocksDB with changelog checkpointing when the session has not chosen a
 provider), so a restart with the same checkpoint resumes the totals even if
 an executor's local state was wiped; a rebuild uses a new checkpoint and a
-new table.  The seq-dedupe state grows with the log; a source that never
-redelivers can switch it off.
+new table.
 
 Every output of a micro-batch is appended under its ``batch_id``; a batch
 replayed after a crash appends identical copies, which readers collapse, so
 no run deletes what an earlier one wrote.  The store's commit row is
 appended after its rows and records each attempt.
-
-The input trace (one line per re-keyed record) is a second streaming query
-over the same source with its own checkpoint.
 """
 
 from __future__ import annotations
@@ -37,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keytally.functions.text import TABLE_LABEL, TOPIC_LABEL, trace_line
 from keytally.operators import reduce
 from keytally.schema import PURCHASE_FIELDS
-from keytally.sources import log as L
+from keytally.streaming.records import DecodedRecords
 from keytally.streaming.table import StoreWriter, in_few_files
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,20 +51,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def decoded_stream(landed: DataFrame, dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Drop redelivered copies by seq, then decode.
-
-    The dedupe shuffles landed rows by ``seq``; decoding after it runs over
-    all shuffle partitions, however few partitions the source has (one file,
-    or a topic with fewer partitions than the cluster has cores).  Copies
-    are identical, so the surviving copy decodes (or fails) like any other.
-    ``carry`` names landed columns to keep beside the decoded ones.
-    """
-    if dedupe:
-        landed = landed.dropDuplicates(["seq"])
-    return L.decode(landed, carry)
-
-
 def totals_stream(records: DataFrame) -> DataFrame:
     """Running per-name totals of a decoded stream (update-mode aggregate)."""
     return reduce.finish_totals(
@@ -98,7 +82,10 @@ class LiveTotalsJob:
 
     ``folder`` holds everything the job writes: ``table/`` (the store),
     ``changes/`` (one upsert per changed name per micro-batch),
-    ``trace_table/`` and ``trace_topic/`` (text lines) and the checkpoints.
+    ``trace_table/`` and ``trace_topic/`` (text lines), ``records/`` (the decoded
+    records) and the checkpoints.  ``files_per_trigger`` bounds the files of
+    decoded records that one micro-batch of totals takes in; ``dedupe=False`` is
+    for sources that never redeliver.
     """
 
     folder: str
@@ -106,6 +93,7 @@ class LiveTotalsJob:
     trace_inputs: bool = True
     dedupe: bool = True
     table_folder: str | None = None
+    files_per_trigger: int | None = None
     on_batch: list[Callable[[DataFrame, int], None]] = field(default_factory=list)
 
     @property
@@ -129,7 +117,8 @@ class LiveTotalsJob:
 
     def write_batch(self, spark: SparkSession, updates: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of updated totals to every output."""
-        stored = updates.persist()
+        # The aggregate's sort order, which the shuffle drops, can't be cached.
+        stored = updates.repartition("name").persist()
         try:
             updates = in_few_files(stored)
             (
@@ -154,11 +143,12 @@ class LiveTotalsJob:
 
     def start(self, spark: SparkSession, landed: DataFrame, trigger: dict | None = None
               ) -> list[StreamingQuery]:
-        """Start the totals query (and the input trace) over a landed stream."""
+        """Start decoding a landed stream, and the totals (and input trace) over its records."""
         use_rocksdb_state(spark)
         trigger = trigger or {"availableNow": True}
-        records = decoded_stream(landed, self.dedupe)
-        queries = []
+        decoded = DecodedRecords(self.folder)
+        queries = [decoded.start(landed, self.dedupe, trigger)]
+        records = decoded.stream(spark, self.files_per_trigger)
         totals = (
             totals_stream(records)
             .writeStream.outputMode("update")
@@ -199,6 +189,13 @@ class LiveTotalsJob:
         written = spark.read.parquet(self.changes_path).groupBy(F.col("batch_id").cast("bigint").alias("batch_id"), "name")
         return written.agg(F.max(total).alias("_total")).select("batch_id", "_total.*")
 
+    def totals_by_run(self, spark: SparkSession) -> DataFrame:
+        """Per application run and name it changed, the total that the run left."""
+        table = self.store(spark)
+        done = table.commits().where("committed_at is not null").groupBy("batch_id").agg(F.min_by("run_id", "committed_at").alias("run_id"))
+        last = table.rows().join(done, "batch_id").groupBy("run_id", "key").agg(F.max(F.struct("batch_id", "value"))["value"].alias("value"))
+        return last.select("run_id", "value.*")
+
     def table_lines(self, spark: SparkSession) -> DataFrame:
         """Table trace lines per micro-batch, one for each changed name."""
         return table_trace(self.changes(spark), "batch_id")

@@ -5,22 +5,22 @@ works the same way through ``kafka_log_stream`` (needs the connector jar):
 its ``partition``/``offset``/``timestamp`` columns map onto the landed shape.
 
 Starting "from latest" on first start: the file source has no starting
-offsets, so the job saves a start mark (an instant) beside its checkpoint on
-first start and filters ``published_at >= mark`` on every start.  Later
-starts, and rebuilds into a new table, reuse the saved mark, so they start
-from the same place.
+offsets, so the job saves one for each partition beside its checkpoint on first
+start and filters by them on every start.  Later starts, and rebuilds into a new
+table, reuse the saved positions, so they start from the same place.
 """
 
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.operators import audit
 from keytally.schema import LOG_STRUCT, REQUEST_STRUCT
 from keytally.session import read_parquet_if_present, table_path
+from keytally.sources.log import read_log
 
 
 # Most input of one micro-batch, so that a long backlog comes in several.
@@ -67,30 +67,42 @@ def request_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(REQUEST_STRUCT).option("maxBytesPerTrigger", TRIGGER_BYTES).parquet(path)
 
 
-def start_mark(spark: SparkSession, path: str, first_start_us: int | None = None) -> int:
-    """The instant (epoch microseconds) this stream starts from.
+def start_positions(spark: SparkSession, job_dir: str, log_path: str | None = None, first_start_us: int = 0) -> dict[int, int]:
+    """Per partition, the offset that a job's streams start from.
 
-    Saved at ``path`` on first start (``first_start_us``, or now) and read
-    back unchanged on every later start and on rebuilds.
+    Saved beside the job's checkpoints on its first start, from what the log at
+    ``log_path`` holds then: the first record published at or after
+    ``first_start_us``, or the end of the partition.  Every later start, and a
+    rebuild into a new table, reads the saved positions, whatever else is given.
     """
+    path = positions_path(job_dir)
     saved = read_parquet_if_present(spark, path)
     if saved is None:
-        instant = first_start_us if first_start_us is not None else time.time_ns() // 1000
-        spark.createDataFrame([(int(instant),)], "start_us BIGINT").coalesce(1).write.parquet(path)
+        if log_path is None:
+            raise FileNotFoundError(f"no start positions are saved at {path}")
+        save_positions(audit.start_positions(read_log(spark, log_path), F.timestamp_micros(F.lit(first_start_us))), job_dir)
         saved = spark.read.parquet(path)
-    return saved.first()["start_us"]
+    return {r["partition"]: r["next_offset"] for r in saved.collect()}
 
 
-def first_start_us(runs: DataFrame) -> int:
-    """The application's first start, in epoch microseconds, from its run log."""
-    return runs.agg(F.unix_micros(F.min("started_at"))).first()[0]
+def save_positions(positions: DataFrame, job_dir: str) -> None:
+    """Save ``(partition, next_offset, ...)`` as the start of a job's streams."""
+    positions.coalesce(1).write.mode("errorifexists").parquet(positions_path(job_dir))
+
 
+def from_positions(records: DataFrame, positions: dict[int, int]) -> DataFrame:
+    """Records from the start positions on; a partition that is new since is read whole."""
+    if not positions:
+        return records
+    starts = F.map_from_arrays(F.lit(list(positions)), F.lit(list(positions.values())).cast("array<bigint>"))
+    return records.where(F.col("offset") >= F.coalesce(F.try_element_at(starts, F.col("partition")), F.lit(0)))
 
-def from_mark(records: DataFrame, mark_us: int) -> DataFrame:
-    """Records published at or after the start mark (the backlog is skipped)."""
-    return records.where(F.col("published_at") >= F.timestamp_micros(F.lit(mark_us)))
 
+def positions_path(job_dir: str) -> str:
+    """Where a job keeps its start positions, beside its checkpoints."""
+    return os.path.join(job_dir, "start_positions")
 
-def mark_path(job_dir: str) -> str:
-    """Where a job keeps its start mark, beside its checkpoints."""
-    return os.path.join(job_dir, "start_mark")
+
+def first_start_us(runs: DataFrame) -> int:
+    """The application's first start, in epoch microseconds, from its run log."""
+    return runs.agg(F.unix_micros(F.min("started_at"))).first()[0]

@@ -40,7 +40,7 @@ def golden_request(spark):
 def published_log(spark, requests):
     """Ingest the requests, publish them and land them as topic rows."""
     return R.bound_elements(requests).select(
-        R.arrival_seq().alias("seq"), F.lit(0).alias("partition"), F.col("pos").cast("bigint").alias("offset"),
+        (F.col("request_seq") * 1000 + F.col("pos")).alias("seq"), F.lit(0).alias("partition"), F.col("pos").cast("bigint").alias("offset"),
         F.lit(None).cast("string").alias("key"), R.record_json().alias("value"), F.timestamp_millis(F.lit(CLOCK_MS)).alias("published_at"),
     )
 

@@ -17,6 +17,7 @@ from keytally.sources import log as L
 from keytally.sources import store as S
 from keytally.streaming import live
 from keytally.streaming import source as src
+from keytally.streaming.records import BLOCK, DecodedRecords, decoded_stream
 from keytally.streaming.table import StoreWriter, named_table
 
 from builders import T0, log_rows, purchase, request_rows
@@ -38,7 +39,7 @@ def batches():
 
 def test_micro_batches_then_restart_equal_batch_reduce(spark, scratch):
     topic = os.path.join(scratch, "topic")
-    job = live.LiveTotalsJob(folder=os.path.join(scratch, "job"), trace_inputs=True)
+    job = live.LiveTotalsJob(folder=os.path.join(scratch, "job"), trace_inputs=True, files_per_trigger=1)
     parts = batches()
     land(spark, topic, parts[0], 0)
     land(spark, topic, parts[1], 6)
@@ -71,18 +72,23 @@ def test_store_is_empty_before_first_commit(spark, scratch):
     assert entries.columns == ["key", "value", "batch_id"]
 
 
-def test_start_mark_skips_backlog_and_is_reused_by_rebuild(spark, scratch):
+def test_start_positions_skip_backlog_and_are_reused_by_rebuild(spark, scratch):
     topic = os.path.join(scratch, "topic")
     parts = batches()
     land(spark, topic, parts[0] + parts[1], 0)
     mark_us = int((T0 + dt.timedelta(seconds=6)).timestamp() * 1_000_000)
     job = live.LiveTotalsJob(folder=os.path.join(scratch, "job"), trace_inputs=False)
-    mark = src.start_mark(spark, src.mark_path(job.folder), mark_us)
-    job.run_available(spark, src.from_mark(src.log_stream(spark, topic), mark))
-    # a later start keeps the first mark even if asked for another
-    assert src.start_mark(spark, src.mark_path(job.folder), 0) == mark_us
+    positions = src.start_positions(spark, job.folder, topic, mark_us)
+    assert positions == {0: 6}
+    job.run_available(spark, src.from_positions(src.log_stream(spark, topic), positions))
+    # a later start keeps the first positions even if asked for others
+    assert src.start_positions(spark, job.folder, topic, 0) == positions
+    # what lands later counts, in partitions that are new since too
+    land(spark, topic, parts[2], 12)
+    log_rows(spark, parts[3], start_seq=18, partition=1).withColumn("offset", F.col("offset") - 18).write.mode("append").parquet(topic)
+    job.run_available(spark, src.from_positions(src.log_stream(spark, topic), src.start_positions(spark, job.folder)))
     rebuilt = live.LiveTotalsJob(folder=os.path.join(scratch, "rebuilt"), trace_inputs=False)
-    rebuilt.run_available(spark, src.from_mark(src.log_stream(spark, topic), src.start_mark(spark, src.mark_path(job.folder))))
+    rebuilt.run_available(spark, src.from_positions(src.log_stream(spark, topic), src.start_positions(spark, job.folder)))
     live_rows = spark_rows(keyed.project_values(job.store(spark).current()))
     assert not mismatches(spark_rows(keyed.project_values(rebuilt.store(spark).current())), live_rows)
     want = reduce.reduce_purchases(L.decode_distinct(spark.read.parquet(topic).where("seq >= 6")))
@@ -114,8 +120,9 @@ def test_stream_ingest_appends_each_request_once_across_restarts(spark, scratch)
     late.write.parquet(os.path.join(folder, "part2"))
     ingest.start_ingest(src.request_stream(spark, os.path.join(folder, "*")), out).awaitTermination()
     published = ingest.published(spark, out)
-    batch = R.bound_elements(request_rows(spark, bodies)).select("request_seq", "pos", R.arrival_seq().alias("seq"), R.record_json().alias("value"))
-    assert sorted(map(tuple, published.drop("key").collect())) == sorted(map(tuple, batch.collect()))
+    batch = R.bound_elements(request_rows(spark, bodies)).select("request_seq", "pos", R.record_json().alias("value"))
+    wanted = [(r[0], r[1], seq, r[2]) for seq, r in enumerate(sorted(map(tuple, batch.collect())))]
+    assert sorted(map(tuple, published.drop("key").collect())) == wanted
     assert published.count() == 3
     assert [tuple(r) for r in ingest.refused(spark, out).collect()] == [(3, "malformed_json")]
 
@@ -128,14 +135,14 @@ def test_streaming_fold_matches_batch_fold_and_running_totals(spark, scratch):
     parts = batches()
     for i, part in enumerate(parts):
         land(spark, topic, part, i * 6)
-    records = live.decoded_stream(src.log_stream(spark, topic, files_per_trigger=1))
+    records = decoded_stream(src.log_stream(spark, topic, files_per_trigger=1))
     out = os.path.join(scratch, "changes")
     (
         fold_stream(records, emit="changes").writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(scratch, "ck-changes"))
         .trigger(availableNow=True).start(out).awaitTermination()
     )
-    totals = fold_stream(live.decoded_stream(src.log_stream(spark, topic, files_per_trigger=1)), emit="totals")
+    totals = fold_stream(decoded_stream(src.log_stream(spark, topic, files_per_trigger=1)), emit="totals")
     rows = []
     (
         totals.writeStream.outputMode("update")
@@ -153,6 +160,81 @@ def test_streaming_fold_matches_batch_fold_and_running_totals(spark, scratch):
     assert not mismatches(list(latest.values()), spark_rows(reduce.reduce_purchases(batch)))
 
 
+def forget_local_state(spark):
+    """Drop the executor's own copy of all streaming state, as a new machine has none."""
+    spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+
+
+def test_copies_count_once_at_any_distance_with_little_state(spark, scratch):
+    topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "job")
+    n = 3 * BLOCK
+    values = [purchase("1", f"n{k % 7}", 1.0, "RUR", 1) for k in range(n)]
+    land(spark, topic, values, 0)
+    decoded = DecodedRecords(out)
+    for again in range(3):
+        decoded.start(src.log_stream(spark, topic))
+        forget_local_state(spark)
+        land(spark, topic, values[again * 50 : again * 50 + 200], again * 50)
+        land(spark, topic, [purchase("2", "new", 1.0, "RUR", 1)], n + again)
+    decoded.start(src.log_stream(spark, topic))
+    got = [r.seq for r in spark.read.parquet(decoded.path).collect()]
+    assert sorted(got) == list(range(n + 3))
+    state = spark.read.format("statestore").load(decoded.checkpoint)
+    assert state.count() == 4
+
+
+def test_requests_of_any_id_and_size_keep_their_order(spark, scratch):
+    from keytally.streaming import ingest
+
+    # made-up request bodies; ids are microseconds, as some clients number them
+    many = 150_000
+    bodies = [(1_772_000_000_000_001, '[{"name":"a"},{"name":"b"}]'), (1_772_000_000_000_000, "[" + ",".join(['{"name":"c"}'] * many) + "]")]
+    spark.createDataFrame([(i, T0, b) for i, b in bodies], "request_seq long, received_at timestamp, body string").write.parquet(f"{scratch}/requests")
+    ingest.start_ingest(src.request_stream(spark, f"{scratch}/requests"), scratch).awaitTermination()
+    published = ingest.published(spark, scratch)
+    assert published.where("request_seq = 1772000000000000 and seq <> pos").count() == 0
+    assert sorted(r.seq for r in published.where("request_seq = 1772000000000001").collect()) == [many, many + 1]
+    assert published.count() == many + 2
+
+
+def at(second):
+    return T0 + dt.timedelta(seconds=second)
+
+
+def run_totals(spark, scratch, name, cuts):
+    """The service over three made-up runs, whose arrivals come in the given pieces."""
+    runs = spark.createDataFrame(
+        [(3, at(40), None), (1, at(2), at(20)), (2, at(21), at(30))], "run_id long, started_at timestamp, stopped_at timestamp"
+    )
+    log = [(0, 0, "early", 1.0), (3, 1, "a", 2.0), (19, 2, "b", 3.0), (20, 3, "a", 4.0), (35, 4, "b", 5.0), (36, 5, "c", 6.0)]
+    # a request of the first run arrives before a log record of the second one
+    requests = [(5, 9, "a"), (1, 8, "late"), (29, 2**50, "b"), (50, 10, "new")]
+    work, stops = os.path.join(scratch, name), service.run_stops(runs)
+    topic, bodies = os.path.join(work, "log"), os.path.join(work, "requests")
+    assert stops == [int(at(s).timestamp()) * 1_000_000 for s in (20, 30)]
+    for run, (low, high) in enumerate(((0, 20), (20, 30), (30, 99))):
+        for a, b in zip([low, *cuts], [*cuts, high], strict=True) if low < min(cuts, default=0) < high else [(low, high)]:
+            rows = [(s, 0, s, None, purchase(f"log{s}", n, p, "RUR", t), at(t)) for t, s, n, p in log if a <= t < b]
+            spark.createDataFrame(rows, L.LOG_STRUCT).write.mode("append").parquet(topic)
+            rows = [(i, at(t), f'[{{"id":"request{i}","name":"{n}","price":1}}]') for t, i, n in requests if a <= t < b]
+            spark.createDataFrame(rows, "request_seq long, received_at timestamp, body string").write.mode("append").parquet(bodies)
+            service.run_service(spark, topic, bodies, runs, work, run + 1, stops[:run])
+            forget_local_state(spark)
+    found = service.service_job(work).totals_by_run(spark).select("run_id", "id", "name", "price", "currency", F.col("timestamp") % 1_772_000_000_000)
+    return sorted(tuple(r)[:5] for r in found.collect())
+
+
+def test_totals_of_every_run_through_stops_and_lost_state(spark, scratch):
+    wanted = [
+        (1, "log1", "a", 3.0, "RUR"), (1, "log2", "b", 3.0, "RUR"), (1, "request8", "late", 1.0, "RUR"),
+        (2, "log1", "a", 7.0, "RUR"), (2, "log2", "b", 4.0, "RUR"),
+        (3, "log2", "b", 9.0, "RUR"), (3, "log5", "c", 6.0, "RUR"), (3, "request10", "new", 1.0, "RUR"),
+    ]
+    assert run_totals(spark, scratch, "whole", []) == wanted
+    # the first run is stopped half-way and started again
+    assert run_totals(spark, scratch, "halves", [10]) == wanted
+
+
 def test_folder_tables_stream_like_files(spark, scratch):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for table in ("purchase_log", "purchase_requests", "app_runs"):
