@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.text import TOPIC_LABEL, trace_line
-from keytally.operators import audit, changelog, keyed, reduce, reports
+from keytally.operators import aggregate, audit, changelog, keyed, reduce, reports
 from keytally.session import materialize, new_work_dir, table_path
 from keytally.sources import log as L
 from keytally.streaming import source
@@ -71,6 +71,11 @@ def fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce.fold_by_key(_records(spark, data_dir), reduce.purchase_reducer, combine=reduce.purchase_reducer)
 
 
+def aggregate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name's price history: an ordered fold with its own result columns."""
+    return aggregate.aggregate_by_key(_records(spark, data_dir), aggregate.PRICE_HISTORY)
+
+
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchases, one per log position."""
     return _records(spark, data_dir)

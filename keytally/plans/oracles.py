@@ -42,6 +42,9 @@ STATEMENTS: dict[str, tuple[tuple[str, ...], str]] = {
     "mixed_currency_groups": ((DECODED,), "mixed_currency_names"),
     "backward_timestamps": ((DECODED,), "backward_timestamp_names"),
     "changelog_per_record": ((DECODED,), "running_totals"),
+    "stream_changelog": ((DECODED,), "running_totals"),
+    "aggregate_by_key": ((DECODED,), "price_history"),
+    "take_over_group_store": ((DECODED, STORE), "taken_over_totals"),
     "delivery_report": ((), "partition_offsets"),
     "start_positions": ((), "first_start_positions"),
     "downtime_backlog": ((), "downtime_records"),

@@ -12,16 +12,18 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keytally.operators import keyed
 from keytally.session import new_work_dir, table_path
 from keytally.streaming import ingest
 from keytally.streaming import live
 from keytally.streaming import source as src
-from keytally.streaming.records import decoded_stream
+from keytally.streaming.records import DecodedRecords, decoded_stream
 from keytally.streaming.table import in_few_files, named_table, named_table_folder
 
 
@@ -121,36 +123,55 @@ def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.published(spark, work)
 
 
+class RunningDataflow(NamedTuple):
+    """The two streams of a dataflow: decoding, and keeping the table."""
+
+    decoding: StreamingQuery
+    table: StreamingQuery
+
+    def stop(self) -> None:
+        self.decoding.stop()
+        self.table.stop()
+
+    def awaitTermination(self) -> None:  # named as Spark's own queries do
+        self.decoding.awaitTermination()
+        self.table.awaitTermination()
+
+
 def run_dataflow(spark: SparkSession, landed: DataFrame,
                  dataflow: Callable[[DataFrame], DataFrame], table: str,
-                 output_mode: str = "update", trigger: dict | None = None):
+                 output_mode: str = "update", trigger: dict | None = None) -> RunningDataflow:
     """Run a caller's dataflow from a landed-topic stream to a named table.
 
     ``dataflow`` maps the decoded record stream, with ``published_at``, to the table's rows, which may
     have any columns.  The table is keyed by the dataflow's ``key`` column when
     it has one, else by ``name``.  Readers get it by its name ``table`` from
     :func:`~keytally.streaming.table.named_table`; another run under that name
-    goes on where the last one stopped.  Returns the started query: ``stop()``
-    it, or wait with ``awaitTermination()``.
+    goes on where the last one stopped.  The dataflow may have state of its own.
+    Returns the running dataflow: ``stop()`` it, or wait with ``awaitTermination()``.
     """
     live.use_rocksdb_state(spark)
-    rows = dataflow(decoded_stream(landed, carry=("published_at",)))
+    folder = named_table_folder(spark, table)
+    decoded = DecodedRecords(folder)
+    decoding = decoded.start(landed, trigger=trigger)
+    rows = dataflow(decoded.stream(spark))
     key = "key" if "key" in rows.columns else "name"
     value_columns = [c for c in rows.columns if c != "key"]
     writer = named_table(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.select(F.col(key).alias("key"), F.struct(*value_columns).alias("value")).persist()
+        entries = batch.select(F.col(key).alias("key"), F.struct(*value_columns).alias("value")).repartition("key").persist()
         writer.write_batch(in_few_files(entries), batch_id, run_id=0)
         entries.unpersist()
 
-    return (
+    query = (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", os.path.join(named_table_folder(spark, table), "checkpoint"))
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+    return RunningDataflow(decoding, query)
 
 
 def run_purchase_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,16 +85,28 @@ class StoreWriter:
     def commits(self) -> DataFrame:
         return S.read_commits(self.spark, self.commits_path)
 
-    def current(self) -> DataFrame:
-        """Current ``(key, value, batch_id)`` entries; empty before any commit."""
+    def has_committed(self, batch_id: int | None = None) -> bool:
+        """Whether a batch (any, if none is given) has been committed."""
+        commits = read_parquet_if_present(self.spark, self.commits_path)
+        if commits is not None and batch_id is not None:
+            commits = commits.where((F.col("batch_id") == batch_id) & F.col("committed_at").isNotNull())
+        return commits is not None and bool(commits.head(1))
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """Current ``(key, value, batch_id)`` entries; empty before any commit.
+
+        With ``before``, those that stood before that batch.
+        """
         if read_parquet_if_present(self.spark, self.commits_path) is None:
             return S.empty_entries(self.spark)
-        bases = read_parquet_if_present(self.spark, self.base_list_path)
-        if bases is None:
-            return S.current_versions(self.rows(), self.commits())
-        newest = bases.orderBy(F.desc("covers"), "name").first()
+        rows, bases = self.rows(), read_parquet_if_present(self.spark, self.base_list_path)
+        if before is not None:
+            rows, bases = rows.where(F.col("batch_id") < before), bases and bases.where(F.col("covers") < before)
+        newest = bases and bases.orderBy(F.desc("covers"), "name").first()
+        if not newest:
+            return S.current_versions(rows, self.commits())
         entries, covers = S.read_snapshot(self.spark, os.path.join(self.path, "bases", newest["name"]))
-        return S.current_versions(self.rows(), self.commits(), entries, covers)
+        return S.current_versions(rows, self.commits(), entries, covers)
 
 
 def named_table_folder(spark: SparkSession, name: str) -> str:

@@ -6,14 +6,14 @@ import os
 
 import pytest
 
-from keytally.plans import ingest_jobs, log_jobs, service, store_jobs, stream_jobs
+from keytally.plans import ingest_jobs, log_jobs, merge_jobs, service, store_jobs, stream_jobs
 from keytally.plans.oracles import STATEMENTS, statement
 
 from compare import data_root, duck_rows, mismatches, spark_rows
 
 JOBS = {
     name: getattr(module, name)
-    for module in (log_jobs, store_jobs, ingest_jobs, service)
+    for module in (log_jobs, store_jobs, ingest_jobs, merge_jobs, service)
     for name in STATEMENTS
     if hasattr(module, name)
 }

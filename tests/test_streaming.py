@@ -17,7 +17,7 @@ from keytally.sources import log as L
 from keytally.sources import store as S
 from keytally.streaming import live
 from keytally.streaming import source as src
-from keytally.streaming.records import BLOCK, DecodedRecords, decoded_stream
+from keytally.streaming.records import BLOCK, DecodedRecords
 from keytally.streaming.table import StoreWriter, named_table
 
 from builders import T0, log_rows, purchase, request_rows
@@ -135,14 +135,16 @@ def test_streaming_fold_matches_batch_fold_and_running_totals(spark, scratch):
     parts = batches()
     for i, part in enumerate(parts):
         land(spark, topic, part, i * 6)
-    records = decoded_stream(src.log_stream(spark, topic, files_per_trigger=1))
+    decoded = DecodedRecords(scratch)
+    decoded.start(src.log_stream(spark, topic))
+    records = decoded.stream(spark, files_per_trigger=1)
     out = os.path.join(scratch, "changes")
     (
         fold_stream(records, emit="changes").writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(scratch, "ck-changes"))
         .trigger(availableNow=True).start(out).awaitTermination()
     )
-    totals = fold_stream(decoded_stream(src.log_stream(spark, topic, files_per_trigger=1)), emit="totals")
+    totals = fold_stream(records, emit="totals")
     rows = []
     (
         totals.writeStream.outputMode("update")
