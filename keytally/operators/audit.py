@@ -14,6 +14,22 @@ def first_start(runs: DataFrame) -> Column:
     return runs.agg(F.min("started_at")).scalar()
 
 
+def differing_totals(saved: DataFrame, table: DataFrame, least: float = 0.001) -> DataFrame:
+    """Names whose total in a stream's saved state isn't the one in its table.
+
+    Both sides have the purchase fields.  Prices count as different from ``least``
+    on, since they may have been added up in another order.
+    """
+    s, t = saved.alias("s"), table.alias("t")
+    same = (F.abs(F.col("s.price") - F.col("t.price")) < least) & F.col("t.name").isNotNull()
+    for field in ("id", "currency", "timestamp"):
+        same = same & F.col(f"s.{field}").eqNullSafe(F.col(f"t.{field}"))
+    return s.join(t, F.col("s.name") == F.col("t.name"), "left").where(~F.coalesce(same, F.lit(False))).select(
+        "s.name", F.col("s.price").alias("state_price"), F.col("t.price").alias("table_price"),
+        F.col("s.timestamp").alias("state_timestamp"), F.col("t.timestamp").alias("table_timestamp"),
+    )
+
+
 def delivery_report(log: DataFrame) -> DataFrame:
     """Per partition: distinct offsets written, first and last offset.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.operators import audit, keyed, reduce
+from keytally.operators import audit, baskets, keyed, reduce
 from keytally.session import materialize, new_work_dir, table_path
 from keytally.sources import jsonl
 from keytally.sources import log as L
@@ -137,6 +137,13 @@ def resent_batch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that clients often buy in one request; batches sent again don't count."""
+    requests = _requests(spark, data_dir)
+    first = R.bound_elements(requests).join(R.resent(requests).select("request_seq"), "request_seq", "left_anti")
+    return baskets.bought_together(first)
+
+
 def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted elements as they would decode from the topic, with their
     arrival order ``(request_seq, pos)`` as ``seq``."""

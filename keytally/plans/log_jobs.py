@@ -12,12 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.functions.partitioner import producer_partition
 from keytally.functions.text import TOPIC_LABEL, trace_line
-from keytally.operators import aggregate, audit, changelog, keyed, reduce, reports
+from keytally.operators import aggregate, audit, changelog, keyed, reduce, reports, served
 from keytally.session import materialize, new_work_dir, table_path
 from keytally.sources import log as L
+from keytally.sources import store as S
+from keytally.sources import topic as T
 from keytally.streaming import source
 
+#: Partitions of the topic that is keyed by name.
+NEW_PARTITIONS = 2
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_log(spark, table_path(data_dir, "purchase_log"))
@@ -129,6 +135,24 @@ def trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def repartition_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases re-keyed by name in a new topic, placed as producers place keys; returns it read back."""
+    keyed_records = keyed.encode_records(reduce.named(_records(spark, data_dir)))
+    partition = producer_partition(F.col("key"), NEW_PARTITIONS).alias("place")
+    stored = materialize(keyed_records.select(F.col("seq").alias("request_seq"), F.lit(0).alias("pos"), "key", "value", partition), "repartition_topic")
+    path = os.path.join(new_work_dir(spark, "repartition_topic"), "topic")
+    T.number(stored, T.new_topic(NEW_PARTITIONS), F.col("place")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(F.col("request_seq").alias("seq"), "partition", "offset", "key", "value")
+
+
+def purchases_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the total that the store served for its name at the time."""
+    records = L.decode_distinct(_parsed_log(spark, data_dir), carry=("published_at",)).select("seq", "name", "price", "published_at")
+    rows = S.read_rows(spark, table_path(data_dir, "group_store"))
+    commits = S.read_commits(spark, table_path(data_dir, "store_commits"))
+    return served.with_served_totals(materialize(records, "purchases_with_totals"), rows, commits).drop("published_at")
+
+
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 names with the most records."""
     return reports.hot_keys(_records(spark, data_dir), top=20)

@@ -45,6 +45,8 @@ STATEMENTS: dict[str, tuple[tuple[str, ...], str]] = {
     "stream_changelog": ((DECODED,), "running_totals"),
     "aggregate_by_key": ((DECODED,), "price_history"),
     "take_over_group_store": ((DECODED, STORE), "taken_over_totals"),
+    "purchases_with_totals": ((DECODED, STORE), "served_totals"),
+    "bought_together": ((REQUESTS,), "pairs_in_baskets"),
     "delivery_report": ((), "partition_offsets"),
     "start_positions": ((), "first_start_positions"),
     "downtime_backlog": ((), "downtime_records"),

@@ -14,7 +14,7 @@ With a Kafka connector on the classpath, ``publish_kafka`` writes the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -50,19 +50,20 @@ def _earlier(counts: DataFrame, name: str, *group: str) -> DataFrame:
     return joined.withColumn(name, F.col("_before") + F.col("_inside")).drop("_before", "_inside", "_block")
 
 
-def number(records: DataFrame, ends: dict[int, tuple[int, int]]) -> DataFrame:
+def number(records: DataFrame, ends: dict[int, tuple[int, int]], partition: Column | None = None) -> DataFrame:
     """Place ``(request_seq, pos, key, value)`` rows behind a topic's ``ends``.
 
     ``seq`` rises with ``(request_seq, pos)`` over all, and ``offset`` within each
     partition, both without gaps.  Records with equal keys share a partition.
-    ``records`` is read twice, so it should be stored.
+    ``partition`` places them otherwise.  ``records`` is read twice, so it should be
+    stored.
     """
     partitions = sorted(ends)
     spread = F.when(F.col("key").isNull(), F.col("request_seq")).otherwise(F.xxhash64("key"))
-    partition = F.get(F.array(*map(F.lit, partitions)), F.pmod(spread, F.lit(len(partitions))).cast("int"))
+    own = F.get(F.array(*map(F.lit, partitions)), F.pmod(spread, F.lit(len(partitions))).cast("int"))
     last = F.create_map(*(F.lit(x) for p in partitions for x in (p, ends[p][0])))
     last_seq = max(seq for _, seq in ends.values())
-    counts = records.groupBy("request_seq", partition.alias("partition")).agg(F.count("*").alias("records"))
+    counts = records.groupBy("request_seq", (own if partition is None else partition).alias("partition")).agg(F.count("*").alias("records"))
     starts = _earlier(_earlier(counts, "_seq"), "_offset", "partition").drop("records")
     return records.join(starts, "request_seq").select(
         "request_seq",

@@ -189,6 +189,14 @@ class LiveTotalsJob:
         written = spark.read.parquet(self.changes_path).groupBy(F.col("batch_id").cast("bigint").alias("batch_id"), "name")
         return written.agg(F.max(total).alias("_total")).select("batch_id", "_total.*")
 
+    def saved_totals(self, spark: SparkSession) -> DataFrame:
+        """The totals as the stream's saved state has them, read from its checkpoint."""
+        state = spark.read.format("statestore").load(self.checkpoint("totals"))
+        first, price, timestamp = (F.col(f"value.{c}") for c in ("min", "sum", "valueWithExtremumOrdering"))
+        return state.select(
+            first["id"].alias("id"), F.col("key.name").alias("name"), price.alias("price"), first["currency"].alias("currency"), timestamp.alias("timestamp")
+        )
+
     def totals_by_run(self, spark: SparkSession) -> DataFrame:
         """Per application run and name it changed, the total that the run left."""
         table = self.store(spark)
