@@ -5,25 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.joins import join_hot
 from keytally.session import materialize
 
-#: Pairs of one document that one task may join.
-BUSY_PAIRS = 1_000
-
-
-def join_busy(pairs: DataFrame, table: DataFrame, key: str, other: str) -> DataFrame:
-    """Join pairs with a table that has one row for each id in ``key``.
-
-    A document with very many pairs is joined in many tasks, by the ``other`` id
-    of its pairs.
-    """
-    busy = materialize(pairs.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > BUSY_PAIRS).select(key), "busy_documents")
-    if not busy.head(1):
-        return pairs.join(table, key)
-    hot = join_hot(pairs, table.join(busy, key, "left_semi"), [key], other)
-    return hot.unionByName(pairs.join(busy, key, "left_anti").join(table, key))
-
 
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours to the smallest node next to it.
