@@ -38,6 +38,8 @@ BAND_ROWS = 5
 MISS = 1e-6
 #: Shingles in at most so many open documents are rare.
 RARE_DOCS = 10
+#: Slots over which a document's common shingles are counted.
+SLOTS = 64
 
 _PROFILE = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, signature binary"
 _RANDOM = np.random.Generator(np.random.PCG64(85))
@@ -174,15 +176,22 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), doc, np.int64))], names=["shingle", "doc_id"])
 
 
+def _slot_counts() -> Column:
+    """Shingles per slot, as an array; a shingle has the same slot in every document."""
+    slot = F.pmod("shingle", F.lit(SLOTS))
+    return F.array(*[F.count_if(slot == k).cast("int") for k in range(SLOTS)])
+
+
 def _remaining_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that the first comparisons leave open.
 
     ``members`` are the bucket rows without each bucket's compared member.
     What two documents share is at most the smaller number of their common
-    shingles (those in over ``RARE_DOCS`` open documents) and exactly what they
-    share of the rare ones.  Pairs that share rare shingles are found by these,
-    which gives few pairs for each.  All others need enough common shingles,
-    which edited copies of one text don't have.
+    shingles (those in over ``RARE_DOCS`` open documents) in each slot, and
+    exactly what they share of the rare ones.  Pairs that share rare shingles
+    are found by these, which gives few pairs for each.  All others need enough
+    common shingles in the same slots.  Copies of one text that were edited in
+    different places don't have them, so a large group leaves few pairs.
     """
     placed = members.join(roots, F.col("doc_id") == F.col("id"), "left").select(
         "bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
@@ -195,9 +204,15 @@ def _remaining_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, perc
     rare = materialize(
         held.join(held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE_DOCS), "shingle"), "rare_shingles"
     )
-    counts = rare.groupBy("doc_id").agg(F.count_if(F.col("n") == 1).alias("single"), F.count("*").alias("rare"))
+    counts = rare.groupBy("doc_id").agg(
+        F.count_if(F.col("n") == 1).alias("single"), F.count("*").alias("rare"), _slot_counts().alias("rare_slots")
+    )
+    slots = held.groupBy("doc_id").agg(_slot_counts().alias("slots")).join(counts, "doc_id", "left")
+    slots = slots.withColumn(
+        "slots", F.when(F.col("rare_slots").isNull(), F.col("slots")).otherwise(F.zip_with("slots", "rare_slots", lambda x, y: x - y))
+    )
     able = materialize(
-        open_rows.join(counts, "doc_id", "left")
+        open_rows.join(slots.drop("rare_slots"), "doc_id")
         .where((F.col("n_shingles") - F.coalesce("single", F.lit(0))) * 100 >= F.col("n_shingles") * percent)
         .withColumn("common", F.col("n_shingles") - F.coalesce("rare", F.lit(0))),
         "open_members",
@@ -208,15 +223,16 @@ def _remaining_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, perc
 
     pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
     common = F.least("x.common", "y.common")
+    by_slot = F.aggregate(F.zip_with("x.slots", "y.slots", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     x, y = able.where("root <> home").alias("x"), able.alias("y")
-    by_bucket = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & enough(common))
+    by_bucket = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")) & enough(common) & enough(by_slot))
 
-    docs = able.select("doc_id", "n_shingles", "root", "common").distinct()
+    docs = able.select("doc_id", "n_shingles", "root", "common", "slots").distinct()
     few = rare.where("n > 1").join(docs, "doc_id", "left_semi")
     both = few.alias("x").join(few.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")))
     both = both.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("n"))
     by_rare = both.join(docs.alias("x"), F.col("a") == F.col("x.doc_id")).join(docs.alias("y"), F.col("b") == F.col("y.doc_id"))
-    by_rare = by_rare.where((F.col("x.root") != F.col("y.root")) & enough(common + F.col("n")))
+    by_rare = by_rare.where((F.col("x.root") != F.col("y.root")) & enough(common + F.col("n")) & enough(by_slot + F.col("n")))
     return by_bucket.select(*pair).unionByName(by_rare.select("a", "b")).distinct()
 
 
