@@ -30,6 +30,8 @@ LEAST_SEEN = 100
 #: The fitted sample: so many texts of each language, of at most so many characters.
 SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 50_000
+#: Texts that a task holds as Python strings at a time.
+ROWS_AT_ONCE = 512
 UNKNOWN = "und"
 #: The score counts at most so many bytes of evidence.
 EVIDENCE_BYTES = 100
@@ -160,6 +162,16 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
     return names, scores
 
 
+def _identified(column: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """``identify`` for a column, of which only some rows are Python strings at a time."""
+    names, scores = [], [np.zeros(0)]
+    for first in range(0, len(column), ROWS_AT_ONCE):
+        found, score = identify(column.slice(first, ROWS_AT_ONCE).to_pylist(), model)
+        names += found
+        scores.append(score)
+    return names, np.concatenate(scores)
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of rows with ``text`` and ``lang``.
 
@@ -192,7 +204,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, scores = identify(batch.column("text").to_pylist(), shared.value)
+            found, scores = _identified(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores)], names=names)
 
     schema = StructType([*docs.schema]).add("lang_pred", "string").add("score", "double")
@@ -208,7 +220,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, _ = identify(batch.column("text").to_pylist(), shared.value)
+            found, _ = _identified(batch.column("text"), shared.value)
             yield batch.filter(pa.array([name != UNKNOWN for name in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _MASK = (1 << 64) - 1
 _RANDOM = np.random.Generator(np.random.PCG64(20260301))
