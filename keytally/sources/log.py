@@ -60,16 +60,6 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
-def undecodable_reason(value: Column, parsed: Column) -> Column:
-    """The first reason ``value`` cannot be decoded, or null when it can."""
-    return (
-        F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(~J.is_object(parsed), F.lit(NOT_OBJECT))
-        .when(~J.price_ok(parsed), F.lit(BAD_PRICE))
-        .when(~J.timestamp_ok(parsed), F.lit(BAD_TIMESTAMP))
-    )
-
-
 def _checked_seq(seq: Column, reason: Column) -> Column:
     """``seq`` itself, or a task failure naming the record and the reason.
 
@@ -90,40 +80,49 @@ def _checked_seq(seq: Column, reason: Column) -> Column:
     return F.when(reason.isNull(), seq).otherwise(F.raise_error(message))
 
 
-def decode(log: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Decode every landed row (copies included) into typed purchases.
-
-    Narrow: no shuffle.  Fails the job on the first undecodable value.
-    ``carry`` names landed columns to keep beside the decoded ones.
+def _typed(log: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parse every landed value (``_p``) and type its numbers (``_price``, ``_ts``).
 
-    Three projections: parse, type each numeric field once, then check and
-    default.  Each step's outputs are used several times by the next, so the
-    optimizer keeps them apart instead of inlining (and re-running) the parse
-    and the number checks.
+    Two projections: parse, then type each numeric field once.  Each step's
+    outputs are used several times by the next, so the optimizer keeps them
+    apart instead of inlining (and re-running) the parse and the number checks.
     """
     parsed = log.select(
         "seq", "partition", "offset", "value", "published_at", *carry,
         J.parse_fields(F.col("value")).alias("_p"),
     )
-    p = F.col("_p")
-    typed = parsed.select(
+    return parsed.select(
         "*",
-        J.finite_number(p["price"]).alias("_price"),
-        J.integer_number(p["timestamp"]).alias("_ts"),
+        J.finite_number(F.col("_p.price")).alias("_price"),
+        J.integer_number(F.col("_p.timestamp")).alias("_ts"),
     )
-    reason = (
+
+
+def _undecodable_reason() -> Column:
+    """On :func:`_typed` rows: the first reason the value cannot be decoded, or null when it can."""
+    p = F.col("_p")
+    return (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(~J.is_object(p), F.lit(NOT_OBJECT))
         .when(p["price"].isNotNull() & F.col("_price").isNull(), F.lit(BAD_PRICE))
         .when(p["timestamp"].isNotNull() & F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
     )
+
+
+def decode(log: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Decode every landed row (copies included) into typed purchases.
+
+    Narrow: no shuffle.  Fails the job on the first undecodable value.
+    ``carry`` names landed columns to keep beside the decoded ones.
+    """
+    p = F.col("_p")
     timestamp = (
         F.when(p["timestamp"].isNotNull(), F.col("_ts"))
         .when(J.has_key(F.col("value"), "timestamp"), F.lit(0).cast("bigint"))
         .otherwise(epoch_millis(F.col("published_at")))
     )
-    return typed.select(
-        _checked_seq(F.col("seq"), reason).alias("seq"),
+    return _typed(log, carry).select(
+        _checked_seq(F.col("seq"), _undecodable_reason()).alias("seq"),
         F.col("partition"),
         F.col("offset"),
         p["id"].alias("id"),
@@ -145,11 +144,11 @@ def decode_distinct(log: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def undecodable(log: DataFrame) -> DataFrame:
-    """Records that would stop decoding, one per seq, with the reason."""
-    value = F.col("value")
-    parsed = J.parse_fields(value)
-    return (
-        log.select("seq", "partition", "offset", undecodable_reason(value, parsed).alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+    """Records that would stop decoding, one per seq, with the reason.
+
+    The rows are picked by a generator, which yields none for a null reason.  A
+    filter would be pushed below the parse, and so parse every value once for each
+    test, before the rows are spread over the cores.
+    """
+    reasons = F.filter(F.array(_undecodable_reason()), lambda reason: reason.isNotNull())
+    return _typed(log).select("seq", "partition", "offset", F.explode(reasons).alias("reason")).distinct()

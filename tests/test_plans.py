@@ -42,6 +42,13 @@ def test_name_filter_stays_above_the_decode_check(spark):
     assert filter_line < project_line
 
 
+def test_undecodable_report_parses_each_value_once_after_the_spread(spark):
+    log = L.read_log(spark, os.path.join(data_root(), "sf0.001", "purchase_log.parquet")).repartition(4)
+    optimized = L.undecodable(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json(") == 1
+    assert optimized.index("from_json(") < optimized.index("Repartition")
+
+
 def test_store_read_filters_committed_batches_with_a_semi_join(spark):
     df = store_jobs.scan_table(spark, os.path.join(data_root(), "sf0.001"))
     df.collect()
