@@ -40,9 +40,14 @@ def ingested(requests: DataFrame) -> DataFrame:
 
 
 def start_ingest(requests: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start appending accepted purchases of a request stream to the topic in ``folder``."""
+    """Start appending accepted purchases of a request stream to the topic in ``folder``.
+
+    Parsing the bodies takes far longer than reading them, so the requests are dealt
+    over all cores first, however few files they come in.
+    """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
     return (
-        ingested(requests)
+        ingested(requests.repartition(cores))
         .writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(folder, "checkpoints", "ingest"))
         .trigger(**(trigger or {"availableNow": True}))

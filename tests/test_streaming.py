@@ -104,6 +104,17 @@ def test_malformed_value_stops_the_stream(spark, scratch):
         job.run_available(spark, src.log_stream(spark, topic))
 
 
+def test_requests_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    from keytally.streaming import ingest
+
+    # made-up request bodies
+    request_rows(spark, ['[{"name":"pen","price":1}]'] * 40).coalesce(1).write.parquet(f"{scratch}/in")
+    ingest.start_ingest(src.request_stream(spark, f"{scratch}/in"), f"{scratch}/out").awaitTermination()
+    published = spark.read.parquet(f"{scratch}/out/topic")
+    assert published.count() == 40
+    assert published.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_stream_ingest_appends_each_request_once_across_restarts(spark, scratch):
     from keytally.sources import requests as R
     from keytally.streaming import ingest
