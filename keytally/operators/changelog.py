stream_changelog: read each micro-batch's records three times, not six

Symptom: The change feed reads the decoded records of a micro-batch six times to work out its changes and the new totals.
Evidence: The optimizer couldn't see that a new table is empty, so the records were read twice to look up names in it. The running totals summed up the records once for each of two branches, because those needed different columns.
Fix: An empty store is now a relation that the optimizer knows to be empty, and both branches of the running totals need the same sums, so Spark makes them once and reuses the shuffle.
Effect: at 1 GB of input CPU 1264 -> 1270 s, shuffle 3.64 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.38 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4987 -> 4640 s, shuffle 22.37 -> 20.44 GB, spill 2.60 -> 2.54 GB, read 24.47 -> 14.61 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 1233 -> 1254 s, shuffle 3.64 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.38 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,6 +30,7 @@ from keytally.operators.reduce import named
 DEFAULT_BUCKET_SIZE = 1 << 16
 # Buckets per super-bucket: bounds the prefix-sum window over buckets.
 BUCKETS_PER_GROUP = 1 << 12
+BEFORE_ALL_GROUPS = -(1 << 63)
 
 
 def running_totals(records: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE,
@@ -57,29 +58,34 @@ def running_totals(records: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE,
     per_bucket = rows.groupBy("name", "_bucket").agg(
         F.sum("price").alias("_total"),
         F.min(F.struct("seq", "id", "currency")).alias("_first"),
-    ).withColumn("_group", F.floor(F.col("_bucket") / F.lit(buckets_per_group)).cast("bigint"))
+    )
+    # Records without a seq aren't listed, but count as earlier than all others.
+    group_number = F.floor(F.col("_bucket") / F.lit(buckets_per_group)).cast("bigint")
+    per_bucket = per_bucket.withColumn("_group", F.coalesce(group_number, F.lit(BEFORE_ALL_GROUPS)))
     before = Window.unboundedPreceding, -1
-    in_group = Window.partitionBy("name", "_group").orderBy("_bucket").rowsBetween(*before)
+    group = Window.partitionBy("name", "_group")
+    # Both branches need the same rows and columns of per_bucket, so Spark aggregates it once.
     bucket_offsets = per_bucket.select(
         "name", "_bucket", "_group",
-        F.coalesce(F.sum("_total").over(in_group), F.lit(0.0)).alias("_in_group"),
+        F.coalesce(F.sum("_total").over(group.orderBy("_bucket").rowsBetween(*before)), F.lit(0.0)).alias("_in_group"),
+        F.min("_first").over(group).alias("_group_first"),
     )
     per_group = per_bucket.groupBy("name", "_group").agg(
         F.sum("_total").alias("_total"), F.min("_first").alias("_first")
     )
-    across = Window.partitionBy("name").orderBy("_group")
+    earlier = Window.partitionBy("name").orderBy("_group").rowsBetween(*before)
     group_offsets = per_group.select(
         "name", "_group",
-        F.coalesce(F.sum("_total").over(across.rowsBetween(*before)), F.lit(0.0)).alias("_before_group"),
-        # the name's first record: the earliest group's earliest record
-        F.first("_first").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("_name_first"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)).alias("_before_group"),
+        F.first("_first").over(earlier).alias("_earlier_first"),
     )
+    # The name's first record lies in its earliest group.
+    first = F.coalesce("_earlier_first", "_group_first")
     offsets = bucket_offsets.join(group_offsets, ["name", "_group"]).select(
         "name", "_bucket",
         (F.col("_before_group") + F.col("_in_group")).alias("_offset"),
-        F.col("_name_first.id").alias("_id"),
-        F.col("_name_first.currency").alias("_currency"),
+        first["id"].alias("_id"),
+        first["currency"].alias("_currency"),
     )
     return partial.join(offsets, ["name", "_bucket"]).select(
         "seq",

@@ -118,9 +118,13 @@ def upsert(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_versions(snapshot.select(*columns).unionByName(changes.select(*columns))).select(*columns)
 
 
-def empty_entries(spark: SparkSession) -> DataFrame:
-    """Zero store entries with the full entry schema."""
-    return spark.createDataFrame([], "key STRING, value " + PURCHASE_STRUCT.simpleString() + ", batch_id BIGINT")
+def empty_entries(spark: SparkSession, value_type: str = PURCHASE_STRUCT.simpleString()) -> DataFrame:
+    """Zero store entries with the full entry schema.
+
+    The optimizer sees that there are none, so joins with them read nothing.
+    """
+    columns = {"key": "string", "value": value_type, "batch_id": "bigint"}
+    return spark.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]).limit(0)
 
 
 def write_snapshot(entries: DataFrame, path: str, log_seq: int | None = None) -> int | None:

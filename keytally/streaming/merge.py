@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytally.operators import aggregate, changelog, reduce
 from keytally.schema import PURCHASE_FIELDS, PURCHASE_STRUCT
+from keytally.sources import store as S
 from keytally.streaming.table import StoreWriter
 
 #: Takes the stored values of a batch's names, the batch's records and its id; returns the new values, with a ``name``.
@@ -36,7 +37,7 @@ def start_merging(spark: SparkSession, records: DataFrame, table: StoreWriter, m
         if table.has_committed(batch_id):
             return
         batch = reduce.named(batch)
-        stored = table.current(before=batch_id) if table.has_committed() else spark.createDataFrame([], f"key STRING, value {value_type}")
+        stored = table.current(before=batch_id) if table.has_committed() else S.empty_entries(spark, value_type)
         touched = stored.join(batch.select(F.col("name").alias("key")).distinct(), "key", "left_semi").select("value.*")
         merged = merge(touched, batch, batch_id)
         table.write_batch(merged.select(F.col("name").alias("key"), F.struct(*merged.columns).alias("value")), batch_id, run_id)

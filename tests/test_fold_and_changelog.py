@@ -57,6 +57,15 @@ def test_running_totals_match_brute_force(spark):
     assert not mismatches(got, want)
 
 
+def test_running_totals_count_records_without_position_first_and_list_them_never(spark):
+    first = [(None, "x", "a", 1.0, "RUR", 5), (0, None, "a", 2.0, None, 6), (1, "y", None, 4.0, "RUR", 7)]
+    rows = [*first, (40, "z", "a", 8.0, "USD", 3), (40, "z", "", 8.0, "USD", 3)]
+    df = spark.createDataFrame(rows, "seq long, id string, name string, price double, currency string, timestamp long")
+    want = [(0, "x", "a", 3.0, "RUR", 6), (40, "x", "a", 11.0, "RUR", 3), (40, "z", "", 8.0, "USD", 3)]
+    assert not mismatches(spark_rows(changelog.running_totals(df, bucket_size=4, buckets_per_group=2)), want)
+    assert spark_rows(changelog.running_totals(df.limit(0))) == []
+
+
 def test_last_running_row_equals_reduce(spark):
     df = records(spark, 1500)
     running = changelog.running_totals(df, bucket_size=50)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from keytally.operators import reduce
+from keytally.operators import changelog, reduce
 from keytally.plans import log_jobs, store_jobs
 from keytally.sources import log as L
+from keytally.sources import store as S
 
 from compare import data_root
 
@@ -55,3 +56,20 @@ def test_store_read_filters_committed_batches_with_a_semi_join(spark):
     plan = plan_text(df)
     assert "LeftSemi" in plan
     assert "partial_max" in plan
+
+
+def test_running_totals_sum_up_the_records_once(spark, scratch):
+    log = L.read_log(spark, os.path.join(data_root(), "sf0.001", "purchase_log.parquet"))
+    L.decode(log).repartition(4).write.parquet(os.path.join(scratch, "records"))
+    df = changelog.running_totals(spark.read.parquet(os.path.join(scratch, "records")))
+    df.collect()
+    plan = plan_text(df)
+    assert plan.count("FileScan parquet") == 2  # one for the sums, one for the records themselves
+    assert "ReusedExchange" in plan
+
+
+def test_joins_with_an_empty_store_read_nothing(spark):
+    names = spark.read.parquet(os.path.join(data_root(), "sf0.001", "group_store.parquet")).select("key").distinct()
+    touched = S.empty_entries(spark, "struct<name: string, n: int>").join(names, "key", "left_semi").select("value.*")
+    assert touched.columns == ["name", "n"]
+    assert "FileScan" not in touched._jdf.queryExecution().executedPlan().toString()
