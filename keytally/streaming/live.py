@@ -117,8 +117,8 @@ class LiveTotalsJob:
 
     def write_batch(self, spark: SparkSession, updates: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of updated totals to every output."""
-        # The aggregate's sort order, which the shuffle drops, can't be cached.
-        stored = updates.repartition("name").persist()
+        # The aggregate's sort order can't be cached.  Coalescing to as many partitions drops it.
+        stored = updates.coalesce(updates.rdd.getNumPartitions()).persist()
         try:
             updates = in_few_files(stored)
             (

@@ -55,6 +55,16 @@ def test_micro_batches_then_restart_equal_batch_reduce(spark, scratch):
     assert job.topic_lines(spark).count() == 25
 
 
+def test_totals_are_shuffled_once_before_they_are_written(spark, scratch):
+    topic, plans = os.path.join(scratch, "topic"), []
+    keep_plan = lambda updates, batch_id: plans.append(updates._jdf.queryExecution().executedPlan().toString())
+    job = live.LiveTotalsJob(folder=os.path.join(scratch, "job"), trace_inputs=False, on_batch=[keep_plan])
+    land(spark, topic, batches()[0], 0)
+    job.run_available(spark, src.log_stream(spark, topic))
+    # The stream's aggregate has shuffled the totals by name; caching them needs no other shuffle.
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_redelivered_copy_in_a_later_file_counts_once(spark, scratch):
     topic = os.path.join(scratch, "topic")
     value = [purchase("1", "a", 5, "RUR", 1)]
